@@ -236,10 +236,13 @@ def yield_model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-REJECT_CHECKS = [
-    *[(F.col(c).isNull() | F.isnan(F.col(c)), f"missing {c}") for c in ("rainfall_mm", "pesticides_tonnes", "avg_temp")],
-    *[(F.col(c).isNull(), f"missing {c}") for c in ("crop_year", "area", "item")],
-]
+def _missing_checks() -> list:
+    """(condition, reason) for every feature a request may lack."""
+    floats = ("rainfall_mm", "pesticides_tonnes", "avg_temp")
+    return [
+        *[(F.col(c).isNull() | F.isnan(F.col(c)), f"missing {c}") for c in floats],
+        *[(F.col(c).isNull(), f"missing {c}") for c in ("crop_year", "area", "item")],
+    ]
 
 
 def score_requests(requests: DataFrame, encoding: FittedFeatures, tree: DecisionTreeRegressionModel) -> tuple[DataFrame, DataFrame]:
@@ -248,7 +251,7 @@ def score_requests(requests: DataFrame, encoding: FittedFeatures, tree: Decision
     A request with a missing feature or an area or crop unknown to training
     gets a NULL prediction and a reject reason; it does not stop the job.
     """
-    checks = REJECT_CHECKS + [(~encoding.known(c), f"unknown {c}") for c in CATEGORICAL]
+    checks = _missing_checks() + [(~encoding.known(c), f"unknown {c}") for c in CATEGORICAL]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks]))
     flagged = requests.withColumn("reject_reasons", reasons)
     valid = flagged.where(F.size("reject_reasons") == 0)
