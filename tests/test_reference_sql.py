@@ -7,16 +7,10 @@ import pytest
 
 from harrow.plans import covid, crop, housing, quality, reviews, yield_models
 from harrow.plans.reference_sql import queries_with_reference_sql, reference_sql
+from harrow.streaming import covid_streams, housing_incremental, upsert
 from tests.compare import assert_same_rows
 
-MODULES = [covid, crop, housing, quality, reviews, yield_models]
-# these have reference SQL but are built by the streaming and upsert jobs
-STREAMING = {
-    "covid_deaths_upsert",
-    "covid_vaccinations_upsert",
-    "global_daily_numbers_stream",
-    "vaccination_coverage_stream",
-}
+MODULES = [covid, crop, housing, quality, reviews, yield_models, covid_streams, housing_incremental, upsert]
 
 
 def query_function(name: str):
@@ -26,7 +20,7 @@ def query_function(name: str):
     raise LookupError(name)
 
 
-BATCH = [n for n in queries_with_reference_sql() if n not in STREAMING]
+BATCH = queries_with_reference_sql()
 
 
 @pytest.mark.parametrize("name", BATCH)
