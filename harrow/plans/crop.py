@@ -169,3 +169,33 @@ def profile_report(crop: DataFrame) -> DataFrame:
 def crop_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration report of the crop data as one long table."""
     return profile_report(read_table(spark, data_dir, "crop_yield"))
+
+
+# Headers of the crop export as it is distributed, and the typed column each
+# becomes; the row-number column has an empty header, which Spark reads as _c0.
+EXPORT_COLUMNS = [
+    ("_c0", "row_index", "bigint"),
+    ("Area", "area", "string"),
+    ("Item", "item", "string"),
+    ("Year", "crop_year", "int"),
+    ("hg/ha_yield", "yield_hg_ha", "bigint"),
+    ("average_rain_fall_mm_per_year", "rainfall_mm", "double"),
+    ("pesticides_tonnes", "pesticides_tonnes", "double"),
+    ("avg_temp", "avg_temp", "double"),
+]
+
+
+def read_crop_export(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a headed crop CSV export with inferred types into typed snake_case columns.
+
+    Types are inferred from the file (a second pass over it), then each column
+    is cast to its declared type, so an all-integral double column still
+    arrives as double.
+    """
+    from harrow.sources.csv import csv_read
+
+    raw = csv_read(spark, path)
+    missing = [h for h, _, _ in EXPORT_COLUMNS if h not in raw.columns]
+    if missing:
+        raise ValueError(f"crop export lacks columns {missing}")
+    return raw.select(*[F.col(f"`{h}`").cast(t).alias(name) for h, name, t in EXPORT_COLUMNS])
