@@ -169,23 +169,38 @@ def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
     ).where(F.col("v").isNotNull())
 
 
-def exact_quantiles(df: DataFrame, columns: list[str]) -> DataFrame:
+def exact_quantiles(df: DataFrame, columns: list[str], ranges: int = 256) -> DataFrame:
     """(column_name, q25, median, q75), interpolated linearly at rank (n - 1) * p.
 
-    Values are first counted per distinct value (combined map-side), and ranks
-    come from a running count over the distinct values of each column; the
-    quantile ranks of each column (six at most) are then looked up with a
-    broadcast range condition.
+    Values are first counted per distinct value (combined map-side, so a value
+    repeated in a third of all rows is one row from then on). Approximate
+    percentiles of the distinct values then cut each column into up to
+    ``ranges`` value ranges; ranks are running counts within a range plus the
+    counts of all lower ranges, so no task sorts a whole column. The quantile
+    ranks (at most six per column) are looked up with a broadcast range
+    condition. Only per-range totals and cut points, bounded by
+    ``ranges`` per column, are broadcast.
     """
     counts = _long_values(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("m"))
-    w = Window.partitionBy("column_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.select(
+    cuts = counts.groupBy("column_name").agg(
+        F.percentile_approx("v", [i / ranges for i in range(1, ranges)], 4 * ranges).alias("cuts")
+    )
+    placed = counts.join(F.broadcast(cuts), "column_name").select(
+        "column_name", "v", "m", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("part")
+    )
+    part_totals = placed.groupBy("column_name", "part").agg(F.sum("m").alias("part_m"))
+    before = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_totals.select(
+        "column_name", "part", F.coalesce(F.sum("part_m").over(before), F.lit(0)).alias("offset")
+    )
+    within = Window.partitionBy("column_name", "part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(F.broadcast(offsets), ["column_name", "part"]).select(
         "column_name",
         "v",
-        (F.sum("m").over(w) - F.col("m")).alias("lo"),
-        (F.sum("m").over(w) - 1).alias("hi"),
+        (F.col("offset") + F.sum("m").over(within) - F.col("m")).alias("lo"),
+        (F.col("offset") + F.sum("m").over(within) - 1).alias("hi"),
     )
-    sizes = counts.groupBy("column_name").agg(F.sum("m").alias("n"))
+    sizes = part_totals.groupBy("column_name").agg(F.sum("part_m").alias("n"))
     targets = sizes.select(
         "column_name",
         F.inline(

@@ -181,3 +181,16 @@ def test_url_parts(spark):
 def test_sale_day_drops_time(spark):
     df = spark.createDataFrame([(dt.datetime(2014, 3, 1, 23, 59),)], "t timestamp_ntz")
     assert df.select(F.col("t").cast("date")).first()[0] == dt.date(2014, 3, 1)
+
+
+def test_exact_quantiles_across_many_value_ranges(spark):
+    import numpy as np
+
+    from harrow.operators.profiling import exact_quantiles
+
+    rng = np.random.default_rng(7)
+    values = np.concatenate([rng.integers(0, 50, 400), np.full(300, 17), rng.normal(0, 5, 101)])
+    df = spark.createDataFrame([(float(v),) for v in values], "x double")
+    got = exact_quantiles(df, ["x"], ranges=7).first()
+    want = np.quantile(values, [0.25, 0.5, 0.75])
+    assert [got["q25"], got["median"], got["q75"]] == pytest.approx(list(want), rel=1e-12)
