@@ -107,15 +107,69 @@ def dedup_by_key(df: DataFrame, keys: list[str | Column], order: str) -> DataFra
     return kept.select("__row.*")
 
 
-def duplicate_rows(df: DataFrame, keys: list[str | Column], order: str, name: str = "row_num") -> DataFrame:
-    """The surplus copies: rows numbered 2 or more within their key group by ``order``.
-
-    Groups are small repeats of one record, so numbering them with a window
-    only sorts rows whose keys are equal. Adds the 1-based ``name``.
+def number_within_groups(
+    df: DataFrame,
+    keys: list[str | Column],
+    order: str,
+    name: str = "row_num",
+    hot_rows: int = 1_000_000,
+    ranges: int = 64,
+) -> DataFrame:
+    """Adds ``name``: 1, 2, ... within each group of equal ``keys``, by ascending ``order``.
+
+    Ordinary groups are numbered with a window. Groups of more than
+    ``hot_rows`` rows, found with a map-side-combined count, are numbered
+    without gathering them into one task: approximate percentiles of
+    ``order`` cut each such group into up to ``ranges`` ranges, each range is
+    numbered by its own window, and the sizes of lower ranges are added. The
+    number of such groups is at most rows / ``hot_rows``.
     """
     key_cols = _key_columns(keys)
-    w = Window.partitionBy(*key_cols).orderBy(F.col(order))
-    numbered = df.withColumn(name, F.row_number().over(w))
+    keyed = df.select("*", *[c.alias(f"__g{i}") for i, c in enumerate(key_cols)])
+    gkeys = [f"__g{i}" for i in range(len(key_cols))]
+
+    def renamed(frame: DataFrame, prefix: str) -> DataFrame:
+        return frame.select(*[F.col(k).alias(k.replace("__g", prefix)) if k in gkeys else F.col(k) for k in frame.columns])
+
+    def same_key(prefix: str) -> Column:
+        return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(k.replace("__g", prefix))) for k in gkeys])
+
+    sizes = keyed.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("__n"))
+    hot = renamed(sizes.where(F.col("__n") > hot_rows).drop("__n"), "__h")
+
+    cool = keyed.join(hot, same_key("__h"), "left_anti")
+    w = Window.partitionBy(*gkeys).orderBy(F.col(order))
+    numbered_cool = cool.withColumn(name, F.row_number().over(w))
+
+    heavy = keyed.join(hot, same_key("__h"), "left_semi")
+    cuts = renamed(
+        heavy.groupBy(*gkeys).agg(
+            F.percentile_approx(F.col(order), [i / ranges for i in range(1, ranges)], 4 * ranges).alias("__cuts")
+        ),
+        "__c",
+    )
+    placed = heavy.join(cuts, same_key("__c")).select(
+        *keyed.columns, F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(order))).alias("__part")
+    )
+    totals = placed.groupBy(*gkeys, "__part").agg(F.count(F.lit(1)).alias("__part_n"))
+    lower = Window.partitionBy(*gkeys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = renamed(
+        totals.select(*gkeys, F.col("__part").alias("__o_part"), F.coalesce(F.sum("__part_n").over(lower), F.lit(0)).alias("__offset")),
+        "__o",
+    )
+    within = Window.partitionBy(*gkeys, "__part").orderBy(F.col(order))
+    numbered_heavy = placed.join(offsets, same_key("__o") & (F.col("__part") == F.col("__o_part"))).select(
+        *keyed.columns, (F.col("__offset") + F.row_number().over(within)).cast("int").alias(name)
+    )
+    return numbered_cool.unionByName(numbered_heavy).drop(*gkeys)
+
+
+def duplicate_rows(
+    df: DataFrame, keys: list[str | Column], order: str, name: str = "row_num", hot_rows: int = 1_000_000
+) -> DataFrame:
+    """The surplus copies: rows numbered 2 or more within their key group by
+    ``order``, with the 1-based ``name`` (see ``number_within_groups``)."""
+    numbered = number_within_groups(df, keys, order, name, hot_rows)
     return numbered.where(F.col(name) > 1)
 
 
