@@ -32,6 +32,7 @@ from harrow.operators.panel import (
     ratio_of_sums,
     running_total,
 )
+from harrow.operators.versions import latest_versions
 from harrow.sources.catalog import create_or_replace_view, replace_session_table
 from harrow.sources.tables import read_table, table_path
 
@@ -105,6 +106,15 @@ def vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
 
 
+def current_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage over the latest published version of each (location, day) of
+    both feeds, so re-sent and revised reports no longer multiply the
+    running totals."""
+    deaths = latest_versions(_deaths(spark, data_dir), PANEL_KEYS, "reported_at")
+    vaccinations = latest_versions(_vaccinations(spark, data_dir), PANEL_KEYS, "reported_at")
+    return coverage(deaths, vaccinations)
+
+
 def rolling_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows with each location's cumulative vaccinations, by location and date."""
     return rolling_vaccinated(_deaths(spark, data_dir), _vaccinations(spark, data_dir)).orderBy(

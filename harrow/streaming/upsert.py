@@ -11,19 +11,12 @@ batches in any order or size, give the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
+from harrow.operators.versions import latest_versions
 from harrow.streaming.common import bucket_of, read_buckets, stream_root, stream_table, write_buckets
 
 DEFAULT_BUCKETS = 64
 
 
-def latest_versions(df: DataFrame, keys: list[str], version: str) -> DataFrame:
-    """One row per key: the row with the greatest ``version`` (ties are copies)."""
-    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), version).alias("__row"))
-    return picked.select("__row.*")
-
-
 def upsert_latest(
     spark: SparkSession, batch: DataFrame, table: str, keys: list[str], version: str, buckets: int = DEFAULT_BUCKETS
 ) -> None:

@@ -17,7 +17,8 @@ from harrow.plans import covid, housing
 from harrow.streaming.covid_streams import run_coverage_stream, run_daily_numbers_stream
 from harrow.streaming.housing_incremental import run_housing_stream
 from harrow.streaming.reviews_stream import run_review_stream
-from harrow.streaming.upsert import latest_versions, run_upsert_stream
+from harrow.operators.versions import latest_versions
+from harrow.streaming.upsert import run_upsert_stream
 from harrow.plans.reviews import review_fields
 from tests.compare import run_reference
 from harrow.plans.reference_sql import reference_sql
