@@ -2,6 +2,7 @@
 
 from harrow.functions.scalar import (
     after_last,
+    cast_numeric,
     coalesce_value,
     nan_to_null,
     nth_token,
@@ -10,6 +11,7 @@ from harrow.functions.scalar import (
     prefix_through,
     recode_yes_no,
     split_after_first,
+    standardize_date,
     split_before_first,
     to_calendar_date,
     trimmed_bigint,
@@ -18,6 +20,7 @@ from harrow.functions.urls import page_parameter, path_segment_after
 
 __all__ = [
     "after_last",
+    "cast_numeric",
     "coalesce_value",
     "nan_to_null",
     "nth_token",
@@ -29,6 +32,7 @@ __all__ = [
     "recode_yes_no",
     "split_after_first",
     "split_before_first",
+    "standardize_date",
     "to_calendar_date",
     "trimmed_bigint",
 ]

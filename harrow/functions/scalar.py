@@ -111,3 +111,27 @@ def nth_token(c: ColumnOrName, n: int, sep: str = " ") -> Column:
     import re
 
     return F.get(F.split(_col(c), re.escape(sep), -1), n - 1)
+
+
+def cast_numeric(c: ColumnOrName, data_type: str, strict: bool = True) -> Column:
+    """Casts to a numeric type: ``bigint`` truncates, ``decimal(p,s)`` rounds half
+    away from zero, ``double`` is 8-byte floating point.
+
+    Strict casts fail the job on text that is not a number or a value that does
+    not fit; with ``strict=False`` such values become NULL.
+    """
+    c = _col(c)
+    return c.cast(data_type) if strict else c.try_cast(data_type)
+
+
+def standardize_date(c: ColumnOrName, formats: list[str] | None = None) -> Column:
+    """A calendar date from a timestamp, a date or text.
+
+    Without ``formats`` the value is cast (strictly). With ``formats`` text is
+    parsed with each pattern in turn (for example ``'MMMM d, yyyy'`` for
+    ``April 9, 2013``), and text matching none gives NULL.
+    """
+    c = _col(c)
+    if not formats:
+        return c.cast("date")
+    return F.coalesce(*[F.try_to_date(c, f) for f in formats])

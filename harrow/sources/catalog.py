@@ -49,3 +49,19 @@ def replace_session_table(
 def create_or_replace_view(spark: SparkSession, name: str, sql: str) -> None:
     """Stores ``sql`` as the session view ``name``; each read re-runs the query."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+
+
+def rename_by_position(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of ``df`` renamed, by position, to ``columns`` (a named subquery
+    with a column list, ``WITH name(c1, c2, ...) AS``)."""
+    if len(columns) != len(df.columns):
+        raise ValueError(f"{len(columns)} names for {len(df.columns)} columns")
+    return df.toDF(*columns)
+
+
+def named_query(spark: SparkSession, name: str, df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Registers ``df`` (optionally renamed by position) as the session view
+    ``name`` and returns it, so later SQL can refer to it by name."""
+    named = rename_by_position(df, columns) if columns else df
+    named.createOrReplaceTempView(name)
+    return spark.table(name)

@@ -207,3 +207,23 @@ def test_numbering_of_hot_groups_matches_window(spark):
     w = Window.partitionBy("k", "j").orderBy("id")
     want = df.withColumn("row_num", F.row_number().over(w))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_casts_dates_sorts_and_named_queries(spark):
+    from harrow.functions import cast_numeric, standardize_date
+    from harrow.operators.ordering import preview, sort_rows
+    from harrow.sources.catalog import named_query
+
+    assert one(spark, cast_numeric("v", "bigint", strict=False), ["12", "2.0x", None]) == [12, None, None]
+    assert one(spark, cast_numeric(F.col("v").cast("double"), "decimal(18,0)"), ["2.5", "-2.5"]) == [3, -3]
+    with pytest.raises(Exception):
+        one(spark, cast_numeric("v", "bigint"), ["abc"])
+    dates = one(spark, standardize_date("v", ["MMMM d, yyyy", "yyyy-MM-dd"]), ["April 9, 2013", "2014-01-02", "x"])
+    assert dates == [dt.date(2013, 4, 9), dt.date(2014, 1, 2), None]
+    df = spark.createDataFrame([(1, None), (2, 5), (3, 7)], "a int, b int")
+    assert [r["a"] for r in sort_rows(df, [2], [True]).collect()] == [3, 2, 1]
+    assert [r["a"] for r in sort_rows(df, ["b"]).collect()] == [1, 2, 3]
+    assert [r["a"] for r in preview(df, 2, [2]).collect()] == [1, 2]
+    named = named_query(spark, "pop_vs_vac", df, ["x", "y"])
+    assert named.columns == ["x", "y"]
+    assert spark.sql("SELECT sum(x) FROM pop_vs_vac").first()[0] == 6
