@@ -12,7 +12,6 @@ are reused unchanged, so streamed and batch results agree by construction.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
