@@ -250,13 +250,24 @@ def score_requests(requests: DataFrame, encoding: FittedFeatures, tree: Decision
 
     A request with a missing feature or an area or crop unknown to training
     gets a NULL prediction and a reject reason; it does not stop the job.
+    Rejected rows get a placeholder vector and their prediction is masked,
+    so valid and rejected requests stay in one pass without a join.
     """
     checks = _missing_checks() + [(~encoding.known(c), f"unknown {c}") for c in CATEGORICAL]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks]))
     flagged = requests.withColumn("reject_reasons", reasons)
-    valid = flagged.where(F.size("reject_reasons") == 0)
-    scored = predict_tree(tree, valid.select("request_id", encoding.features().alias("features")), output="predicted_yield")
-    predictions = flagged.select("request_id").join(scored.select("request_id", "predicted_yield"), "request_id", "left")
+    width = len(encoding.names())
+    placeholder = F.array_repeat(F.lit(0.0), width)
+    valid = F.size("reject_reasons") == 0
+    vectors = flagged.select(
+        "request_id",
+        "reject_reasons",
+        F.when(valid, encoding.features(strict=False)).otherwise(placeholder).alias("features"),
+    )
+    scored = predict_tree(tree, vectors, output="__prediction")
+    predictions = scored.select(
+        "request_id", F.when(F.size("reject_reasons") == 0, F.col("__prediction")).alias("predicted_yield")
+    )
     rejects = flagged.where(F.size("reject_reasons") > 0).select(
         "request_id", F.array_join("reject_reasons", "; ").alias("reason")
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructType
 
+from harrow import __version__
 from harrow.sources.storage import job_dir
 from harrow.sources.tables import table_path
 
@@ -31,8 +32,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
 
 
 def stream_root(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one source: reruns resume from it."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    """A stable folder for one job over one source: reruns resume from it.
+
+    The library version is part of the name, so progress saved by an older
+    release is never resumed by a changed plan.
+    """
+    tag = hashlib.sha1(f"{__version__}:{source}".encode("utf-8")).hexdigest()[:16]
     return f"{job_dir(spark, job)}/{tag}"
 
 
