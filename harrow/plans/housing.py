@@ -73,14 +73,14 @@ def clean_sales(sales: DataFrame) -> DataFrame:
 
 def housing_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleans the raw sales and writes them as the table ``housing_clean``."""
-    return write_table(spark, clean_sales(_sales(spark, data_dir)), "housing_clean")
+    return write_table(spark, clean_sales(_sales(spark, data_dir)), "housing_clean", source=data_dir)
 
 
 def housing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales without repeated records (lowest ``unique_id`` kept), written
     as the table ``housing_dedup``."""
     kept = dedup_by_key(_sales(spark, data_dir), repeat_key(), "unique_id")
-    return write_table(spark, kept, "housing_dedup")
+    return write_table(spark, kept, "housing_dedup", source=data_dir)
 
 
 def housing_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from harrow.functions import nth_token
 from harrow.operators.extract import html_records, review_fields as extract_review_fields
 from harrow.sources.csv import csv_read, csv_write
 from harrow.sources.pages import page_range_scan
-from harrow.sources.sinks import write_table
-from harrow.sources.storage import job_dir
+from harrow.sources.sinks import table_location, write_table
+from harrow.sources.storage import fresh_dir
 from harrow.sources.tables import read_table
 
 REVIEW_COLUMNS = [
@@ -78,13 +78,16 @@ def review_page_range(
     return page_range_scan(_pages(spark, data_dir), business, first, last)
 
 
-def export_reviews(spark: SparkSession, pages: DataFrame, csv_path: str) -> tuple[DataFrame, DataFrame]:
+def export_reviews(
+    spark: SparkSession, pages: DataFrame, csv_path: str, quarantine_path: str
+) -> tuple[DataFrame, DataFrame]:
     """Extracts every page once, writes complete reviews as a headed CSV folder
-    at ``csv_path`` and incomplete ones to the table ``review_quarantine``.
+    at ``csv_path`` and incomplete ones as a table at ``quarantine_path``.
 
     Returns (complete reviews as written, quarantined records).
     """
-    extracted = write_table(spark, extract_review_fields(pages, keep_url=True), "review_extracted")
+    staged = fresh_dir(spark, "review_extracted")
+    extracted = write_table(spark, extract_review_fields(pages, keep_url=True), "review_extracted", path=staged)
     complete = extracted.where(F.size("missing_fields") == 0).select(*REVIEW_COLUMNS)
     csv_write(complete.select(*[F.col(c).alias(h) for h, c in CSV_HEADER]), csv_path)
     quarantine = write_table(
@@ -93,24 +96,34 @@ def export_reviews(spark: SparkSession, pages: DataFrame, csv_path: str) -> tupl
             "page_id", "article_position", "url", "missing_fields"
         ),
         "review_quarantine",
+        path=quarantine_path,
     )
     return complete, quarantine
 
 
-def export_path(spark: SparkSession) -> str:
-    """Where the review CSV export is written."""
-    return f"{job_dir(spark, 'review_export')}/reviews_csv"
+def export_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the review CSV export of the pages in ``data_dir`` is written."""
+    return table_location(spark, "review_export_csv", data_dir)
+
+
+def _export(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return export_reviews(
+        spark,
+        _pages(spark, data_dir),
+        export_path(spark, data_dir),
+        table_location(spark, "review_quarantine", data_dir),
+    )
 
 
 def review_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete reviews of every stored page, saved as a headed CSV folder."""
-    complete, _ = export_reviews(spark, _pages(spark, data_dir), export_path(spark))
+    complete, _ = _export(spark, data_dir)
     return complete
 
 
 def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the export that lack a required field, with what is missing."""
-    _, quarantine = export_reviews(spark, _pages(spark, data_dir), export_path(spark))
+    _, quarantine = _export(spark, data_dir)
     return quarantine
 
 
@@ -122,9 +135,8 @@ def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def review_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the reviews, then reads the CSV folder back."""
-    path = export_path(spark)
-    export_reviews(spark, _pages(spark, data_dir), path)
-    return read_review_csv(spark, path)
+    _export(spark, data_dir)
+    return read_review_csv(spark, export_path(spark, data_dir))
 
 
 def rating_counts(reviews: DataFrame) -> DataFrame:

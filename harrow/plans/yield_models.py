@@ -286,5 +286,5 @@ def yield_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     save_model(spark, p.encoding, tree, path)
     encoding, loaded = load_model(spark, path)
     predictions, rejects = score_requests(read_table(spark, data_dir, "yield_requests"), encoding, loaded)
-    write_table(spark, rejects, "yield_rejects")
-    return write_table(spark, predictions, "yield_predictions")
+    write_table(spark, rejects, "yield_rejects", source=data_dir)
+    return write_table(spark, predictions, "yield_predictions", source=data_dir)

@@ -35,11 +35,12 @@ def replace_session_table(
     """Drops table ``name`` if present, creates it with ``schema``, inserts ``rows``
     by position and returns the stored table.
 
-    The rows are written under the session's shared folder; the session view
-    ``name`` points at the stored copy, so later reads do not recompute them.
+    The rows are written under the shared folder, in a folder of this
+    application, and the session view ``name`` points at the stored copy, so
+    later reads do not recompute them.
     """
     spark.catalog.dropTempView(name)
-    path = f"{job_dir(spark, 'session_tables')}/{name}"
+    path = f"{job_dir(spark, 'session_tables')}/{spark.sparkContext.applicationId}/{name}"
     insert_by_position(rows, schema).write.mode("overwrite").parquet(path)
     stored = spark.read.schema(schema).parquet(path)
     stored.createOrReplaceTempView(name)

@@ -4,16 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+import hashlib
+
 from harrow.sources.storage import job_dir
 
 
-def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Writes ``df`` as the Parquet table ``name`` (replacing an earlier run) and
-    returns the stored rows.
+def table_location(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Where table ``name`` built from ``source`` (a data folder) is kept."""
+    base = f"{job_dir(spark, 'tables')}/{name}"
+    if source is None:
+        return base
+    return f"{base}/{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
+
+
+def write_table(
+    spark: SparkSession, df: DataFrame, name: str, source: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Writes ``df`` as the Parquet table ``name`` (replacing an earlier run over
+    the same ``source``) and returns the stored rows.
 
     Reading the stored copy back cuts the lineage: later actions on the result
     do not recompute the job, and a lost executor only costs a re-read.
     """
-    target = path or f"{job_dir(spark, 'tables')}/{name}"
+    target = path or table_location(spark, name, source)
     df.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -17,32 +17,34 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    Reads ``spark.checkpoint.dir`` (or the folder set with ``setCheckpointDir``).
-    When neither is set and Spark runs in local mode, a new private folder is
-    created and registered as the checkpoint folder; on a cluster a missing
-    setting is an error, since a machine-local folder is not visible to
-    executors.
+    """The session's shared folder: the value of ``spark.checkpoint.dir``.
+
+    The configured folder itself is used (not the per-application subfolder
+    Spark creates below it for RDD checkpoints), so a job started again in a
+    new application finds the progress and tables of the earlier one. When
+    the setting is missing and Spark runs in local mode, a new private folder
+    is created for this application; on a cluster a missing setting is an
+    error, since a machine-local folder is not visible to executors.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        sc.setCheckpointDir(configured)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    key = sc.applicationId
+    if key in _LOCAL_FALLBACK:
+        return _LOCAL_FALLBACK[key]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
             "executor can reach (HDFS, S3, a shared mount)"
         )
-    key = sc.applicationId
-    if key not in _LOCAL_FALLBACK:
-        _LOCAL_FALLBACK[key] = tempfile.mkdtemp(prefix="harrow-")
-    sc.setCheckpointDir(_LOCAL_FALLBACK[key])
-    return sc.getCheckpointDir().rstrip("/")
+    folder = tempfile.mkdtemp(prefix="harrow-")
+    _LOCAL_FALLBACK[key] = folder
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
