@@ -98,9 +98,16 @@ def yield_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def yield_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model input: one feature vector per row, the label apart."""
+    """The model input: one feature vector per row, the label apart.
+
+    The feature names, in vector order, travel with the ``features`` column
+    as its metadata entry ``feature_names``.
+    """
     p = _prepared(spark, data_dir)
-    return p.rows.select(KEY, "is_test", "features", "label")
+    names = p.encoding.names()
+    return p.rows.select(
+        KEY, "is_test", F.col("features").alias("features", metadata={"feature_names": names}), "label"
+    )
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> list[str]:

@@ -145,3 +145,11 @@ def test_scoring_rejects_and_predicts(spark, prepared):
     assert got[1] == expected and got[2] is None and got[3] is None and got[4] is None
     reasons = {r["request_id"]: r["reason"] for r in rejects.collect()}
     assert reasons == {2: "unknown area", 3: "unknown item", 4: "missing rainfall_mm"} or item.upper() == item
+
+
+def test_feature_matrix_carries_feature_names(spark, sf001, prepared):
+    df = yield_models.yield_feature_matrix(spark, sf001)
+    names = df.schema["features"].metadata["feature_names"]
+    assert names == prepared.encoding.names()
+    assert names[:4] == ["crop_year", "rainfall_mm", "pesticides_tonnes", "avg_temp"]
+    assert len(names) == len(df.first()["features"])
