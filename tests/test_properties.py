@@ -121,3 +121,32 @@ def test_string_rules_match_plain_python(spark, values):
     for v, r in zip(values, got):
         want = (py_before(v), py_after(v), py_prefix(v), py_part(v, 1), py_part(v, 2), py_part(v, 3), py_recode(v))
         assert tuple(r) == want, v
+
+
+def test_profile_report_sections_equal_their_queries(spark, tables):
+    from harrow.plans import crop
+
+    report = {
+        (r["report_section"], r["column_name"], r["other_column"]): r["stat_value"]
+        for r in crop.crop_profile_report(spark, tables).collect()
+    }
+    expected = {}
+    for r in crop.crop_null_counts(spark, tables).collect():
+        expected[("null_count", r["column_name"], None)] = r["null_count"]
+    for r in crop.crop_column_profile(spark, tables).collect():
+        expected[("non_null_count", r["column_name"], None)] = r["non_null_count"]
+    expected[("duplicate_rows", None, None)] = crop.crop_duplicate_count(spark, tables).first()[0]
+    shape = crop.crop_table_shape(spark, tables).first()
+    expected[("rows", None, None)] = shape["row_count"]
+    expected[("columns", None, None)] = shape["column_count"]
+    for r in crop.crop_describe(spark, tables).collect():
+        for stat in ["non_null", "mean", "std", "minimum", "q25", "median", "q75", "maximum"]:
+            expected[(stat, r["column_name"], None)] = r[stat]
+    for r in crop.crop_correlation(spark, tables).collect():
+        expected[("corr", r["x"], r["y"])] = r["r"]
+    for r in crop.crop_distinct_counts(spark, tables).collect():
+        expected[("distinct", r["column_name"], None)] = r["distinct_count"]
+    assert set(report) == set(expected)
+    for key, want in expected.items():
+        got = report[key]
+        assert (got is None and want is None) or got == pytest.approx(float(want), rel=1e-12), key
