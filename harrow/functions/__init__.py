@@ -11,8 +11,9 @@ from harrow.functions.scalar import (
     prefix_through,
     recode_yes_no,
     split_after_first,
-    standardize_date,
     split_before_first,
+    standardize_date,
+    strict_cast,
     to_calendar_date,
     trimmed_bigint,
 )
@@ -33,6 +34,7 @@ __all__ = [
     "split_after_first",
     "split_before_first",
     "standardize_date",
+    "strict_cast",
     "to_calendar_date",
     "trimmed_bigint",
 ]

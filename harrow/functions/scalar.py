@@ -27,13 +27,26 @@ def percent_of(num: ColumnOrName, den: ColumnOrName) -> Column:
     return F.try_divide(_col(num).cast("double"), _col(den).cast("double")) * F.lit(100.0)
 
 
+def strict_cast(c: ColumnOrName, data_type: str) -> Column:
+    """Casts ``c``; a present value that does not convert fails the job.
+
+    The failure does not depend on the session's ANSI setting: the cast is
+    tried, and a non-NULL input with a NULL result raises an error naming the
+    value.
+    """
+    c = _col(c)
+    converted = c.try_cast(data_type)
+    message = F.concat(F.lit(f"cannot cast to {data_type}: "), c.cast("string"))
+    return F.when(c.isNotNull() & converted.isNull(), F.raise_error(message)).otherwise(converted)
+
+
 def trimmed_bigint(c: ColumnOrName) -> Column:
     """Integer text with surrounding spaces removed, read as a 64-bit integer.
 
-    NULL stays NULL. Any other text fails the job (a strict cast under ANSI
-    mode), because a silently dropped count would corrupt every running total.
+    NULL stays NULL. Any other text fails the job, because a silently dropped
+    count would corrupt every running total.
     """
-    return F.trim(_col(c)).cast("bigint")
+    return strict_cast(F.trim(_col(c)), "bigint")
 
 
 def to_calendar_date(c: ColumnOrName) -> Column:
@@ -121,7 +134,7 @@ def cast_numeric(c: ColumnOrName, data_type: str, strict: bool = True) -> Column
     not fit; with ``strict=False`` such values become NULL.
     """
     c = _col(c)
-    return c.cast(data_type) if strict else c.try_cast(data_type)
+    return strict_cast(c, data_type) if strict else c.try_cast(data_type)
 
 
 def standardize_date(c: ColumnOrName, formats: list[str] | None = None) -> Column:

@@ -19,12 +19,13 @@ from harrow.functions import (
     recode_yes_no,
     split_after_first,
     split_before_first,
+    strict_cast,
 )
 
 
 def retype_column(df: DataFrame, column: str, data_type: str) -> DataFrame:
     """Changes the type of ``column`` in place (same name and position); strict cast."""
-    return df.withColumn(column, F.col(column).cast(data_type))
+    return df.withColumn(column, strict_cast(column, data_type))
 
 
 def fill_from_siblings(df: DataFrame, key: str, order: str, column: str) -> DataFrame:

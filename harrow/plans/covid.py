@@ -185,7 +185,10 @@ def coverage_view_sql(deaths_path: str, vaccinations_path: str) -> str:
     return f"""
     WITH joined AS (
       SELECT d.continent, d.location, d.report_date, d.population, v.new_vaccinations,
-             CAST(trim(v.new_vaccinations) AS BIGINT) AS vaccination_count
+             CASE WHEN trim(v.new_vaccinations) IS NOT NULL
+                   AND try_cast(trim(v.new_vaccinations) AS BIGINT) IS NULL
+                  THEN raise_error(concat('cannot cast to bigint: ', trim(v.new_vaccinations)))
+                  ELSE try_cast(trim(v.new_vaccinations) AS BIGINT) END AS vaccination_count
       FROM parquet.`{deaths_path}` AS d
       JOIN parquet.`{vaccinations_path}` AS v
         ON d.location = v.location AND d.report_date = v.report_date

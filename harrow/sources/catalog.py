@@ -12,20 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from harrow.functions import strict_cast
 from harrow.sources.storage import job_dir
 
 
 def insert_by_position(df: DataFrame, schema: StructType) -> DataFrame:
     """Casts the columns of ``df``, by position, to the names and types of ``schema``.
 
-    Casts are strict: a value that does not fit its declared type fails the job.
+    Casts are strict: a value that does not fit its declared type fails the
+    job, whatever the session's ANSI setting.
     """
     if len(df.columns) != len(schema.fields):
         raise ValueError(
             f"{len(df.columns)} columns do not match {len(schema.fields)} declared columns"
         )
     return df.select(
-        *[F.col(f"`{c}`").cast(f.dataType).alias(f.name) for c, f in zip(df.columns, schema.fields)]
+        *[
+            strict_cast(F.col(f"`{c}`"), f.dataType.simpleString()).alias(f.name)
+            for c, f in zip(df.columns, schema.fields)
+        ]
     )
 
 

@@ -227,3 +227,16 @@ def test_casts_dates_sorts_and_named_queries(spark):
     named = named_query(spark, "pop_vs_vac", df, ["x", "y"])
     assert named.columns == ["x", "y"]
     assert spark.sql("SELECT sum(x) FROM pop_vs_vac").first()[0] == 6
+
+
+def test_bad_counts_fail_without_ansi_mode(spark):
+    from harrow.functions import trimmed_bigint
+
+    assert one(spark, trimmed_bigint("v"), [" 1234 ", None, "7"]) == [1234, None, 7]
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception, match="cannot cast to bigint"):
+            one(spark, trimmed_bigint("v"), ["12", "1.5e3"])
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
