@@ -199,3 +199,18 @@ def read_crop_export(spark: SparkSession, path: str) -> DataFrame:
     if missing:
         raise ValueError(f"crop export lacks columns {missing}")
     return raw.select(*[F.col(f"`{h}`").cast(t).alias(name) for h, name, t in EXPORT_COLUMNS])
+
+
+def crop_yield_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean yield per crop and year over D, with the number of observations;
+    the table behind a yield trend chart."""
+    d = _d(spark, data_dir)
+    return (
+        d.where(F.col("item").isNotNull() & F.col("crop_year").isNotNull())
+        .groupBy("item", "crop_year")
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.avg(F.col("yield_hg_ha").cast("double")).alias("mean_yield"),
+        )
+        .orderBy("item", "crop_year")
+    )

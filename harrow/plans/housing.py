@@ -187,3 +187,17 @@ def housing_distinct_counts_approx(spark: SparkSession, data_dir: str) -> DataFr
     return distinct_counts(_sales(spark, data_dir), approx_rsd=0.01).select(
         "column_position", "column_name", F.col("distinct_count").cast("double").alias("distinct_estimate")
     )
+
+
+def housing_sales_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned sales per sale year and land use: count, total and mean price."""
+    cleaned = clean_sales(_sales(spark, data_dir))
+    return (
+        cleaned.groupBy(F.year("sale_date").alias("sale_year"), "land_use")
+        .agg(
+            F.count(F.lit(1)).alias("sale_count"),
+            F.sum("sale_price").alias("total_sale_price"),
+            F.avg("sale_price").alias("avg_sale_price"),
+        )
+        .orderBy("sale_year", "land_use")
+    )

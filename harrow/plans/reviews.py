@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrow.functions import nth_token
+from harrow.functions import nth_token, standardize_date
 from harrow.operators.extract import html_records, review_fields as extract_review_fields
 from harrow.sources.csv import csv_read, csv_write
 from harrow.sources.pages import page_range_scan
@@ -151,3 +151,29 @@ def review_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of star ratings per business over the exported reviews."""
     complete = extract_review_fields(_pages(spark, data_dir)).where(F.size("missing_fields") == 0)
     return rating_counts(complete)
+
+
+# date-of-experience text as the pages print it, e.g. "March 03, 2023"
+EXPERIENCE_DATE_FORMATS = ["MMMM dd, yyyy", "MMMM d, yyyy"]
+
+
+def monthly_ratings(reviews: DataFrame) -> DataFrame:
+    """Reviews per business and month of experience with the mean star rating.
+
+    The month comes from the date-of-experience text; text in another
+    language or layout gives a NULL month, kept as its own group. The star
+    rating is the second word of the rating text read as an integer (NULL
+    when it is not one).
+    """
+    month = F.trunc(standardize_date("review_date_original", EXPERIENCE_DATE_FORMATS), "month")
+    stars = nth_token("review_rating", 2).try_cast("int")
+    return reviews.groupBy("business", month.alias("experience_month")).agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.avg(stars).alias("mean_rating"),
+    )
+
+
+def review_monthly_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete reviews per business and month of experience, with their mean rating."""
+    complete = extract_review_fields(_pages(spark, data_dir)).where(F.size("missing_fields") == 0)
+    return monthly_ratings(complete)

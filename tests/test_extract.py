@@ -70,3 +70,29 @@ def test_csv_round_trip_keeps_text(spark, scratch_dir):
     back = sorted(csv_read(spark, path, schema).collect())
     assert back[0] == tuple(rows[0])
     assert back[1] == (2, None, None, "x", "y", "z", "  ")
+
+
+def test_monthly_ratings_match_plain_python(spark, sf001):
+    import datetime as dt
+    from collections import defaultdict
+
+    from harrow.plans.reviews import review_fields as fields_query
+    from harrow.plans.reviews import review_monthly_ratings
+
+    rows = [r for r in fields_query(spark, sf001).collect() if not r["missing_fields"]]
+    groups = defaultdict(list)
+    for r in rows:
+        try:
+            month = dt.datetime.strptime(r["review_date_original"], "%B %d, %Y").date().replace(day=1)
+        except (TypeError, ValueError):
+            month = None
+        parts = (r["review_rating"] or "").split(" ")
+        stars = int(parts[1]) if len(parts) > 1 and parts[1].isdigit() else None
+        groups[(r["business"], month)].append(stars)
+    got = {(r["business"], r["experience_month"]): (r["review_count"], r["mean_rating"])
+           for r in review_monthly_ratings(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for key, stars in groups.items():
+        present = [s for s in stars if s is not None]
+        assert got[key][0] == len(stars)
+        assert got[key][1] == (sum(present) / len(present) if present else None)
