@@ -141,8 +141,8 @@ class FittedFeatures:
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Writes the parameters as a one-row JSON dataset at ``path``."""
-        spark.createDataFrame([(self.to_json(),)], "params string").coalesce(1).write.mode("overwrite").json(path)
+        """Writes the parameters as a one-row JSON dataset at ``path`` (a new folder)."""
+        spark.createDataFrame([(self.to_json(),)], "params string").coalesce(1).write.mode("errorifexists").json(path)
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> FittedFeatures:

@@ -102,15 +102,15 @@ def export_reviews(
 
 
 def export_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the review CSV export of the pages in ``data_dir`` is written."""
+    """A new folder for a review CSV export of the pages in ``data_dir``."""
     return table_location(spark, "review_export_csv", data_dir)
 
 
-def _export(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _export(spark: SparkSession, data_dir: str, csv_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     return export_reviews(
         spark,
         _pages(spark, data_dir),
-        export_path(spark, data_dir),
+        csv_path or export_path(spark, data_dir),
         table_location(spark, "review_quarantine", data_dir),
     )
 
@@ -135,8 +135,9 @@ def read_review_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def review_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports the reviews, then reads the CSV folder back."""
-    _export(spark, data_dir)
-    return read_review_csv(spark, export_path(spark, data_dir))
+    path = export_path(spark, data_dir)
+    _export(spark, data_dir, path)
+    return read_review_csv(spark, path)
 
 
 def rating_counts(reviews: DataFrame) -> DataFrame:

@@ -218,9 +218,9 @@ def yield_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_model(spark: SparkSession, encoding: FittedFeatures, tree: DecisionTreeRegressionModel, path: str) -> None:
-    """Saves the feature encoding and the tree under ``path``."""
+    """Saves the feature encoding and the tree under ``path`` (a new folder)."""
     encoding.save(spark, f"{path}/features")
-    tree.write().overwrite().save(f"{path}/tree")
+    tree.write().save(f"{path}/tree")
 
 
 def load_model(spark: SparkSession, path: str) -> tuple[FittedFeatures, DecisionTreeRegressionModel]:

@@ -8,6 +8,8 @@ as SQL text and is re-analysed, files re-listed, at every read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,13 +42,13 @@ def replace_session_table(
     """Drops table ``name`` if present, creates it with ``schema``, inserts ``rows``
     by position and returns the stored table.
 
-    The rows are written under the shared folder, in a folder of this
-    application, and the session view ``name`` points at the stored copy, so
-    later reads do not recompute them.
+    Each run writes its rows to a new folder below the shared folder and the
+    session view ``name`` is pointed at it, so later reads do not recompute
+    them; earlier copies are left in place, never deleted.
     """
     spark.catalog.dropTempView(name)
-    path = f"{job_dir(spark, 'session_tables')}/{spark.sparkContext.applicationId}/{name}"
-    insert_by_position(rows, schema).write.mode("overwrite").parquet(path)
+    path = f"{job_dir(spark, 'session_tables')}/{spark.sparkContext.applicationId}/{name}-{uuid.uuid4().hex}"
+    insert_by_position(rows, schema).write.mode("errorifexists").parquet(path)
     stored = spark.read.schema(schema).parquet(path)
     stored.createOrReplaceTempView(name)
     return stored

@@ -35,8 +35,11 @@ READ_OPTIONS = {
 
 
 def csv_write(df: DataFrame, path: str) -> None:
-    """Writes ``df`` as a folder of headed CSV part files, replacing ``path``."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Writes ``df`` as a new folder of headed CSV part files at ``path``.
+
+    An existing ``path`` is an error: nothing already there is replaced.
+    """
+    df.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(path)
 
 
 def csv_read(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

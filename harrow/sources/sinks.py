@@ -5,27 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 import hashlib
+import uuid
 
 from harrow.sources.storage import job_dir
 
 
 def table_location(spark: SparkSession, name: str, source: str | None = None) -> str:
-    """Where table ``name`` built from ``source`` (a data folder) is kept."""
+    """A new folder for one run of table ``name`` built from ``source`` (a data folder).
+
+    Runs never share a folder, so a run never replaces or deletes what an
+    earlier run wrote.
+    """
     base = f"{job_dir(spark, 'tables')}/{name}"
-    if source is None:
-        return base
-    return f"{base}/{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
+    if source is not None:
+        base = f"{base}/{hashlib.sha1(source.encode('utf-8')).hexdigest()[:16]}"
+    return f"{base}/run-{uuid.uuid4().hex}"
 
 
 def write_table(
     spark: SparkSession, df: DataFrame, name: str, source: str | None = None, path: str | None = None
 ) -> DataFrame:
-    """Writes ``df`` as the Parquet table ``name`` (replacing an earlier run over
-    the same ``source``) and returns the stored rows.
+    """Writes ``df`` as a new copy of the Parquet table ``name`` and returns the
+    stored rows.
 
     Reading the stored copy back cuts the lineage: later actions on the result
     do not recompute the job, and a lost executor only costs a re-read.
     """
     target = path or table_location(spark, name, source)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
