@@ -1,26 +1,43 @@
-"""Stream sources over table folders and bucket-wise recomputation.
+"""Stream sources over table folders, and append-only state for streaming jobs.
 
-Bucketed recomputation keeps a result current when a new row can change
+Nothing here deletes or replaces files. Micro-batch state is kept in two
+append-only forms, each made safe against replays by commit records:
+
+``BatchLog``: the raw rows of every micro-batch, written under
+``batch_id=<n>/attempt=<a>/bucket=<b>``. A commit record is written after
+the rows; a batch replayed after a failure writes a new attempt, and readers
+take one committed attempt per batch, so no row is counted twice.
+
+``VersionedBuckets``: a result table in hash buckets of its key. A commit
+replaces the buckets it lists by writing a new version of them; readers take,
+for each bucket, the newest committed version. Only those version folders
+are listed and read.
+
+Bucket-wise recomputation keeps a result current when a new row can change
 earlier results of its key (a late report changes later running totals; a
-new sale can donate an address to its parcel). Raw rows are landed per
-micro-batch under ``batch_id=<n>/bucket=<b>`` (a replay overwrites its own
-batch), and only the buckets a batch touches are recomputed from all landed
-rows and written back with dynamic partition overwrite. The batch operators
-are reused unchanged, so streamed and batch results agree by construction.
+new sale can donate an address to its parcel): each batch recomputes only
+the buckets it touched, from all logged rows of those buckets, with the batch
+operators, so streamed and batch results agree by construction. Old versions
+stay on disk until an operator removes them; ``stale_versions`` lists them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from harrow import __version__
 from harrow.sources.storage import job_dir
 from harrow.sources.tables import table_path
 
+COMMIT_SCHEMA = StructType(
+    [StructField("bucket", IntegerType()), StructField("batch_id", LongType()), StructField("attempt", StringType())]
+)
+
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` as a file stream (a single file or a folder of part files)."""
@@ -47,49 +64,116 @@ def bucket_of(key: str | list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def land(batch: DataFrame, path: str, batch_id: int, key: str | list[str], buckets: int) -> list[int]:
-    """Writes the batch's rows below ``path`` and returns the buckets it touched."""
-    tagged = batch.withColumn("bucket", bucket_of(key, buckets))
-    tagged.write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/batch_id={batch_id}")
-    return [r["bucket"] for r in tagged.select("bucket").distinct().collect()]
-
-
-def _missing_path(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
-
-
-def landed(spark: SparkSession, path: str, schema: StructType, touched: list[int]) -> DataFrame:
-    """All landed rows of the given buckets (partition-pruned), without bucket columns."""
-    layout = StructType([*schema.fields]).add("batch_id", LongType()).add("bucket", IntegerType())
+def _read_or_none(spark: SparkSession, schema: StructType, path: str, base: str | None = None) -> DataFrame | None:
     try:
-        rows = spark.read.schema(layout).option("basePath", path).parquet(path)
-        rows.schema  # resolve now, so a missing folder is reported here
+        reader = spark.read.schema(schema)
+        if base:
+            reader = reader.option("basePath", base)
+        df = reader.parquet(path)
+        df.schema
+        return df
     except Exception as exc:
-        if _missing_path(exc):
-            return spark.createDataFrame([], schema)
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return None
         raise
-    return rows.where(F.col("bucket").isin(touched)).select(*schema.fieldNames())
-
-
-def write_buckets(df: DataFrame, path: str, key: str | list[str], buckets: int) -> None:
-    """Replaces the result partitions of the buckets present in ``df``."""
-    (
-        df.withColumn("bucket", bucket_of(key, buckets))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
 
 
-def read_buckets(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The bucketed result table, without its bucket column."""
-    try:
-        rows = spark.read.schema(StructType([*schema.fields]).add("bucket", IntegerType())).parquet(path)
-        rows.schema
-    except Exception as exc:
-        if _missing_path(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return rows.drop("bucket")
+class _Committed:
+    """Shared layout: data/batch_id=<n>/attempt=<a>/bucket=<b> and commits/..."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | list[str], buckets: int):
+        self.spark, self.path, self.schema, self.key, self.buckets = spark, path.rstrip("/"), schema, key, buckets
+
+    def _write(self, batch_id: int, df: DataFrame, buckets: list[int]) -> None:
+        attempt = uuid.uuid4().hex[:12]
+        folder = f"batch_id={batch_id}/attempt={attempt}"
+        (
+            df.select(*self.schema.fieldNames())
+            .withColumn("bucket", bucket_of(self.key, self.buckets))
+            .write.mode("errorifexists")
+            .partitionBy("bucket")
+            .parquet(f"{self.path}/data/{folder}")
+        )
+        commit = self.spark.createDataFrame([(int(b),) for b in buckets], "bucket int")
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/commits/{folder}")
+
+    def commits(self) -> DataFrame | None:
+        """One committed attempt per batch: (bucket, batch_id, attempt) rows."""
+        rows = _read_or_none(self.spark, COMMIT_SCHEMA, f"{self.path}/commits", f"{self.path}/commits")
+        if rows is None:
+            return None
+        first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        return rows.join(first, ["batch_id", "attempt"], "left_semi")
+
+    def _data(self, versions: list[tuple[int, str]]) -> DataFrame | None:
+        layout = StructType([*self.schema.fields]).add("batch_id", LongType()).add("attempt", StringType()).add(
+            "bucket", IntegerType()
+        )
+        paths = [f"{self.path}/data/batch_id={b}/attempt={a}" for b, a in versions]
+        if not paths:
+            return None
+        return self.spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*paths)
+
+    def _empty(self) -> DataFrame:
+        return self.spark.createDataFrame([], self.schema)
+
+
+class BatchLog(_Committed):
+    """Append-only log of micro-batch rows, readable bucket by bucket."""
+
+    def append(self, batch_id: int, batch: DataFrame) -> list[int]:
+        """Logs the batch's rows; returns the buckets they fall in."""
+        touched = [r["b"] for r in batch.select(bucket_of(self.key, self.buckets).alias("b")).distinct().collect()]
+        self._write(batch_id, batch, touched)
+        return touched
+
+    def read(self, buckets: list[int] | None = None, with_batch_id: bool = False) -> DataFrame:
+        """Every logged row (of the given buckets), each committed batch once."""
+        commits = self.commits()
+        extra = ["batch_id"] if with_batch_id else []
+        if commits is None or buckets == []:
+            empty = self._empty()
+            return empty.withColumn("batch_id", F.lit(None).cast("long")) if with_batch_id else empty
+        versions = [(r["batch_id"], r["attempt"]) for r in commits.select("batch_id", "attempt").distinct().collect()]
+        data = self._data(versions)
+        if buckets is not None:
+            data = data.where(F.col("bucket").isin(buckets))
+        return data.select(*self.schema.fieldNames(), *extra)
+
+
+class VersionedBuckets(_Committed):
+    """A bucketed result table; each commit replaces the buckets it lists."""
+
+    def replace(self, batch_id: int, rows: DataFrame, buckets: list[int]) -> None:
+        """Makes ``rows`` the content of ``buckets`` (rows outside them are ignored)."""
+        self._write(batch_id, rows.where(bucket_of(self.key, self.buckets).isin(buckets)), buckets)
+
+    def _latest(self) -> list[tuple[int, int, str]]:
+        commits = self.commits()
+        if commits is None:
+            return []
+        newest = commits.groupBy("bucket").agg(F.max_by(F.struct("batch_id", "attempt"), "batch_id").alias("v"))
+        return [(r["bucket"], r["v"]["batch_id"], r["v"]["attempt"]) for r in newest.collect()]
+
+    def read(self, buckets: list[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of the given ones."""
+        latest = [v for v in self._latest() if buckets is None or v[0] in buckets]
+        if not latest:
+            return self._empty()
+        data = self._data(sorted({(b, a) for _, b, a in latest}))
+        # one row per bucket at most, so the broadcast is bounded by the bucket count
+        chosen = self.spark.createDataFrame(latest, "bucket int, batch_id long, attempt string")
+        return data.join(F.broadcast(chosen), ["bucket", "batch_id", "attempt"], "left_semi").select(
+            *self.schema.fieldNames()
+        )
+
+    def stale_versions(self) -> list[str]:
+        """Folders of versions that no reader uses any more, for housekeeping."""
+        commits = self.commits()
+        rows = _read_or_none(self.spark, COMMIT_SCHEMA, f"{self.path}/commits", f"{self.path}/commits")
+        if rows is None or commits is None:
+            return []
+        live = {(b, a) for _, b, a in self._latest()}
+        every = {(r["batch_id"], r["attempt"]) for r in rows.select("batch_id", "attempt").distinct().collect()}
+        return [f"{self.path}/data/batch_id={b}/attempt={a}" for b, a in sorted(every - live)]

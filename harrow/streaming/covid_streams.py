@@ -8,14 +8,7 @@ from pyspark.sql import functions as F
 from harrow.operators.panel import guarded_percentage
 from harrow.plans.covid import coverage
 from harrow.sources.tables import table_path
-from harrow.streaming.common import (
-    land,
-    landed,
-    read_buckets,
-    stream_root,
-    stream_table,
-    write_buckets,
-)
+from harrow.streaming.common import BatchLog, VersionedBuckets, stream_root, stream_table
 
 DEFAULT_BUCKETS = 64
 
@@ -25,32 +18,35 @@ def run_coverage_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Consumes both feeds as one stream and keeps the coverage table at
-    ``root``/result current; returns that table.
+    ``root`` current; returns that table.
 
     A late or revised report changes the running totals of its location's
     later days, so every micro-batch recomputes the location buckets it
-    touched from all landed rows of those buckets.
+    touched from all logged rows of those buckets.
     """
     deaths = stream_table(spark, data_dir, "covid_deaths", max_files_per_trigger)
     vaccinations = stream_table(spark, data_dir, "covid_vaccinations", max_files_per_trigger)
     d_schema, v_schema = deaths.schema, vaccinations.schema
+    result_schema = coverage(
+        spark.read.parquet(table_path(data_dir, "covid_deaths")),
+        spark.read.parquet(table_path(data_dir, "covid_vaccinations")),
+    ).schema
+    d_log = BatchLog(spark, f"{root}/landed_deaths", d_schema, "location", buckets)
+    v_log = BatchLog(spark, f"{root}/landed_vaccinations", v_schema, "location", buckets)
+    result = VersionedBuckets(spark, f"{root}/result", result_schema, "location", buckets)
     both = deaths.withColumn("__feed", F.lit("d")).unionByName(
         vaccinations.withColumn("__feed", F.lit("v")), allowMissingColumns=True
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        touched = set(
-            land(batch.where(F.col("__feed") == "d").select(*d_schema.fieldNames()), f"{root}/landed_deaths", batch_id, "location", buckets)
-        ) | set(
-            land(batch.where(F.col("__feed") == "v").select(*v_schema.fieldNames()), f"{root}/landed_vaccinations", batch_id, "location", buckets)
-        )
+        touched = set(d_log.append(batch_id, batch.where(F.col("__feed") == "d").select(*d_schema.fieldNames())))
+        touched |= set(v_log.append(batch_id, batch.where(F.col("__feed") == "v").select(*v_schema.fieldNames())))
         batch.unpersist()
-        if not touched:
-            return
-        d = landed(spark, f"{root}/landed_deaths", d_schema, sorted(touched))
-        v = landed(spark, f"{root}/landed_vaccinations", v_schema, sorted(touched))
-        write_buckets(coverage(d, v), f"{root}/result", "location", buckets)
+        if touched:
+            buckets_touched = sorted(touched)
+            fresh = coverage(d_log.read(buckets_touched), v_log.read(buckets_touched))
+            result.replace(batch_id, fresh, buckets_touched)
 
     query = (
         both.writeStream.foreachBatch(process)
@@ -59,8 +55,7 @@ def run_coverage_stream(
         .start()
     )
     query.awaitTermination()
-    sample = coverage(spark.read.parquet(table_path(data_dir, "covid_deaths")), spark.read.parquet(table_path(data_dir, "covid_vaccinations")))
-    return read_buckets(spark, f"{root}/result", sample.schema)
+    return result.read()
 
 
 def vaccination_coverage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,6 +64,9 @@ def vaccination_coverage_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return run_coverage_stream(spark, data_dir, root)
 
 
+CHANGE_SCHEMA = "report_date date, total_cases double, total_deaths double"
+
+
 def run_daily_numbers_stream(
     spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -76,8 +74,8 @@ def run_daily_numbers_stream(
 
     There is no watermark: a report of any age still updates its date. The
     state holds one row per calendar date. Each micro-batch emits the dates it
-    changed; they are logged per batch (a replay overwrites its own entry)
-    and the current table is rebuilt from the latest entry of every date.
+    changed, which are logged; the result is the latest logged entry of every
+    date.
     """
     deaths = stream_table(spark, data_dir, "covid_deaths", max_files_per_trigger)
     sums = (
@@ -85,16 +83,10 @@ def run_daily_numbers_stream(
         .groupBy("report_date")
         .agg(F.sum("new_cases").alias("total_cases"), F.sum("new_deaths").alias("total_deaths"))
     )
+    changes = BatchLog(spark, f"{root}/changes", spark.createDataFrame([], CHANGE_SCHEMA).schema, "report_date", 1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/changes/batch_id={batch_id}")
-        changes = spark.read.option("basePath", f"{root}/changes").parquet(f"{root}/changes")
-        latest = changes.groupBy("report_date").agg(
-            F.max_by(F.struct("total_cases", "total_deaths"), "batch_id").alias("s")
-        )
-        latest.select("report_date", "s.total_cases", "s.total_deaths").write.mode("overwrite").parquet(
-            f"{root}/current"
-        )
+        changes.append(batch_id, batch)
 
     query = (
         sums.writeStream.outputMode("update")
@@ -104,7 +96,11 @@ def run_daily_numbers_stream(
         .start()
     )
     query.awaitTermination()
-    current = spark.read.schema("report_date date, total_cases double, total_deaths double").parquet(f"{root}/current")
+    logged = changes.read(with_batch_id=True)
+    latest = logged.groupBy("report_date").agg(
+        F.max_by(F.struct("total_cases", "total_deaths"), "batch_id").alias("s")
+    )
+    current = latest.select("report_date", "s.total_cases", "s.total_deaths")
     return current.withColumn(
         "death_percentage", guarded_percentage(F.col("total_deaths"), F.col("total_cases"))
     ).orderBy("report_date")
@@ -114,5 +110,3 @@ def global_daily_numbers_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Worldwide daily numbers kept current while the case feed streams in."""
     root = stream_root(spark, "global_daily_numbers_stream", data_dir)
     return run_daily_numbers_stream(spark, data_dir, root)
-
-

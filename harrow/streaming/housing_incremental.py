@@ -1,8 +1,8 @@
 """Keeping the cleaned sales table current as new sales arrive.
 
 Cleaning is local to a parcel: addresses are filled from sales of the same
-parcel and repeats share their parcel. So each batch lands its raw sales by
-parcel bucket and re-cleans only the buckets it touched, from all landed
+parcel and repeats share their parcel. So each batch logs its raw sales by
+parcel bucket and re-cleans only the buckets it touched, from all logged
 sales of those buckets; a late sale that donates an address or becomes the
 kept copy of a repeat corrects the earlier rows of its parcel.
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from harrow.plans.housing import clean_sales
 from harrow.sources.tables import table_path
-from harrow.streaming.common import land, landed, read_buckets, stream_root, stream_table, write_buckets
+from harrow.streaming.common import BatchLog, VersionedBuckets, stream_root, stream_table
 
 DEFAULT_BUCKETS = 64
 
@@ -22,15 +22,16 @@ def run_housing_stream(
     spark: SparkSession, data_dir: str, root: str, buckets: int = DEFAULT_BUCKETS,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streams ``housing_sales`` and keeps ``root``/clean current; returns it."""
+    """Streams ``housing_sales`` and keeps the cleaned table at ``root`` current; returns it."""
     source = stream_table(spark, data_dir, "housing_sales", max_files_per_trigger)
-    schema = source.schema
+    cleaned_schema = clean_sales(spark.read.parquet(table_path(data_dir, "housing_sales"))).schema
+    log = BatchLog(spark, f"{root}/landed", source.schema, "parcel_id", buckets)
+    result = VersionedBuckets(spark, f"{root}/clean", cleaned_schema, "parcel_id", buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = land(batch, f"{root}/landed", batch_id, "parcel_id", buckets)
+        touched = log.append(batch_id, batch)
         if touched:
-            raw = landed(spark, f"{root}/landed", schema, touched)
-            write_buckets(clean_sales(raw), f"{root}/clean", "parcel_id", buckets)
+            result.replace(batch_id, clean_sales(log.read(touched)), touched)
 
     query = (
         source.writeStream.foreachBatch(process)
@@ -39,8 +40,7 @@ def run_housing_stream(
         .start()
     )
     query.awaitTermination()
-    cleaned_schema = clean_sales(spark.read.parquet(table_path(data_dir, "housing_sales"))).schema
-    return read_buckets(spark, f"{root}/clean", cleaned_schema)
+    return result.read()
 
 
 def housing_cleanup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

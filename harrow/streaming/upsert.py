@@ -1,46 +1,42 @@
 """Current-version tables: merge published reports, latest ``reported_at`` wins.
 
 The current table is stored in hash buckets of its key. Each batch of
-reports rewrites only the buckets it touches: the bucket's current rows and
+reports replaces only the buckets it touches: the bucket's current rows and
 the new rows are reduced to the latest version per key with ``max_by``
-(combined map-side), checkpointed, and written back with dynamic partition
-overwrite. Merging is idempotent and order-free, so a replayed batch, or
-batches in any order or size, give the same table.
+(combined map-side) and committed as the bucket's new version. Merging is
+idempotent and order-free, so a replayed batch, or batches in any order or
+size, give the same table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from harrow.operators.versions import latest_versions
-from harrow.streaming.common import bucket_of, read_buckets, stream_root, stream_table, write_buckets
+from harrow.streaming.common import VersionedBuckets, bucket_of, stream_root, stream_table
 
 DEFAULT_BUCKETS = 64
 
 
-def upsert_latest(
-    spark: SparkSession, batch: DataFrame, table: str, keys: list[str], version: str, buckets: int = DEFAULT_BUCKETS
-) -> None:
-    """Merges ``batch`` into the current table at ``table``."""
-    tagged = batch.withColumn("__bucket", bucket_of(keys, buckets))
-    touched = [r["__bucket"] for r in tagged.select("__bucket").distinct().collect()]
+def upsert_latest(table: VersionedBuckets, batch_id: int, batch: DataFrame, keys: list[str], version: str) -> None:
+    """Merges ``batch`` into the current-version table."""
+    touched = [r["b"] for r in batch.select(bucket_of(keys, table.buckets).alias("b")).distinct().collect()]
     if not touched:
         return
-    current = read_buckets(spark, table, batch.schema)
-    current = current.where(bucket_of(keys, buckets).isin(touched))
-    merged = latest_versions(current.unionByName(batch), keys, version).checkpoint(eager=True)
-    write_buckets(merged, table, keys, buckets)
+    current = table.read(touched)
+    table.replace(batch_id, latest_versions(current.unionByName(batch), keys, version), touched)
 
 
 def run_upsert_stream(
     spark: SparkSession, data_dir: str, name: str, keys: list[str], version: str, root: str,
-    max_files_per_trigger: int | None = None,
+    buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Streams table ``name`` into its current-version table at ``root``/current."""
+    """Streams table ``name`` into its current-version table at ``root``; returns it."""
     source = stream_table(spark, data_dir, name, max_files_per_trigger)
-    table = f"{root}/current"
+    table = VersionedBuckets(spark, f"{root}/current", source.schema, keys, buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, table, keys, version)
+        upsert_latest(table, batch_id, batch, keys, version)
 
     query = (
         source.writeStream.foreachBatch(process)
@@ -49,7 +45,7 @@ def run_upsert_stream(
         .start()
     )
     query.awaitTermination()
-    return read_buckets(spark, table, source.schema)
+    return table.read()
 
 
 def covid_deaths_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

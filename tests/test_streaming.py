@@ -12,6 +12,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from harrow.plans import covid, housing
 from harrow.streaming.covid_streams import run_coverage_stream, run_daily_numbers_stream
@@ -129,3 +130,22 @@ def test_review_stream_with_restart_has_every_row_once(spark, split_dir, scratch
     _show(held)
     streamed = run_review_stream(spark, data, root, max_files_per_trigger=1)
     assert _rows(streamed) == _rows(review_fields(spark, data))
+
+
+def test_replayed_and_unfinished_attempts_count_once(spark, scratch_dir):
+    from harrow.streaming.common import BatchLog, VersionedBuckets
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int")
+    log = BatchLog(spark, f"{scratch_dir}/log", rows.schema, "k", 4)
+    log.append(0, rows)
+    log.append(0, rows)  # a replay of batch 0 after a failure: committed twice
+    log._write(1, rows, [])  # unfinished attempt of batch 1: rows written, commit lists no bucket
+    (rows.withColumn("bucket", F.lit(0)).write.partitionBy("bucket")
+     .parquet(f"{scratch_dir}/log/data/batch_id=2/attempt=crashed"))  # rows without any commit
+    assert sorted(tuple(r) for r in log.read().collect()) == [("a", 1), ("a", 3), ("b", 2)]
+
+    table = VersionedBuckets(spark, f"{scratch_dir}/table", rows.schema, "k", 4)
+    table.replace(0, rows, [0, 1, 2, 3])
+    table.replace(1, rows.where("k = 'a'").withColumn("v", F.col("v") * 10), [0, 1, 2, 3])
+    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 10), ("a", 30)]
+    assert len(table.stale_versions()) == 1
