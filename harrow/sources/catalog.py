@@ -1,9 +1,10 @@
 """Typed session tables and named views.
 
 A session table is written to the shared folder with a declared schema and
-exposed under its name for the rest of the session. Replacing it overwrites
-its folder, so a second run holds the rows once. A named view stores a query
-as SQL text and is re-analysed, files re-listed, at every read.
+exposed under its name for the rest of the session. Replacing it writes a new
+folder and points the name at it, so a second run holds the rows once and
+nothing earlier is deleted. A named view stores a query as SQL text and is
+re-analysed, files re-listed, at every read.
 """
 
 from __future__ import annotations
