@@ -143,14 +143,16 @@ def number_within_groups(
     numbered_cool = cool.withColumn(name, F.row_number().over(w))
 
     heavy = keyed.join(hot, same_key("__h"), "left_semi")
-    cuts = renamed(
-        heavy.groupBy(*gkeys).agg(
-            F.percentile_approx(F.col(order), [i / ranges for i in range(1, ranges)], 4 * ranges).alias("__cuts")
-        ),
-        "__c",
-    )
-    placed = heavy.join(cuts, same_key("__c")).select(
-        *keyed.columns, F.size(F.filter(F.col("__cuts"), lambda c: c < F.col(order))).alias("__part")
+    # equal-width ranges of ``order`` between the group's extremes: min and max
+    # are the same on every recomputation, so a retried stage cannot move a
+    # row into another range
+    spans = renamed(heavy.groupBy(*gkeys).agg(F.min(order).alias("__lo"), F.max(order).alias("__hi")), "__c")
+    width = (F.col("__hi").cast("double") - F.col("__lo").cast("double") + F.lit(1.0)) / F.lit(ranges)
+    placed = heavy.join(spans, same_key("__c")).select(
+        *keyed.columns,
+        F.least(
+            F.floor((F.col(order).cast("double") - F.col("__lo").cast("double")) / width), F.lit(ranges - 1)
+        ).cast("int").alias("__part"),
     )
     totals = placed.groupBy(*gkeys, "__part").agg(F.count(F.lit(1)).alias("__part_n"))
     lower = Window.partitionBy(*gkeys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)

@@ -182,9 +182,11 @@ def exact_quantiles(df: DataFrame, columns: list[str], ranges: int = 256) -> Dat
     ``ranges`` per column, are broadcast.
     """
     counts = _long_values(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("m"))
+    # approximate cut points can differ between recomputations, so they are
+    # materialised once and every later stage reads the same copy
     cuts = counts.groupBy("column_name").agg(
         F.percentile_approx("v", [i / ranges for i in range(1, ranges)], 4 * ranges).alias("cuts")
-    )
+    ).checkpoint(eager=True)
     placed = counts.join(F.broadcast(cuts), "column_name").select(
         "column_name", "v", "m", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("part")
     )
