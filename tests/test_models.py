@@ -11,9 +11,10 @@ from harrow.ml.linear import lasso, least_squares, moments, ridge
 from harrow.plans import yield_models
 
 
-@pytest.fixture(scope="module")
-def prepared(spark, sf001):
-    return yield_models.prepare(spark.read.parquet(f"{sf001}/crop_yield.parquet"))
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def prepared(request, spark, sf001, odd):
+    folder = sf001 if request.param == "sf0.01" else odd
+    return yield_models.prepare(spark.read.parquet(f"{folder}/crop_yield.parquet"))
 
 
 @pytest.fixture(scope="module")
