@@ -149,3 +149,13 @@ def test_replayed_and_unfinished_attempts_count_once(spark, scratch_dir):
     table.replace(1, rows.where("k = 'a'").withColumn("v", F.col("v") * 10), [0, 1, 2, 3])
     assert sorted(tuple(r) for r in table.read().collect()) == [("a", 10), ("a", 30)]
     assert len(table.stale_versions()) == 1
+
+
+def test_view_reflects_rows_added_after_it_was_created(spark, split_dir):
+    data, parts = split_dir
+    held = _hide(parts["covid_vaccinations"][2:])
+    before = covid.vaccination_coverage_view(spark, data).count()
+    _show(held)
+    after = spark.table("percent_population_vaccinated_view").count()
+    assert after > before
+    assert after == covid.vaccination_coverage(spark, data).count()
