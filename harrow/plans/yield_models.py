@@ -26,7 +26,7 @@ from harrow.ml.features import (
     split_rows,
 )
 from harrow.ml.knn import knn_predict
-from harrow.ml.linear import LinearModel, lasso, least_squares, moments, ridge
+from harrow.ml.linear import LinearModel, encoded_moments, lasso, least_squares, ridge
 from harrow.ml.metrics import regression_metrics
 from harrow.ml.tree import fit_tree, predict_tree
 from harrow.sources.sinks import write_table
@@ -122,8 +122,13 @@ LINEAR_FITS = {
 }
 
 
+def training_moments(p: Prepared):
+    """Normal equations of the training rows, from the scaled and raw columns."""
+    return encoded_moments(p.train, list(SCALED_NAMES.values()), list(p.encoding.categorical), "label")
+
+
 def _linear(p: Prepared, name: str) -> LinearModel:
-    return LINEAR_FITS[name](moments(p.train))
+    return LINEAR_FITS[name](training_moments(p))
 
 
 def yield_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +199,7 @@ def yield_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five regressors fitted on one split, ranked by held-out R-squared."""
     p = _prepared(spark, data_dir)
-    m = moments(p.train)
+    m = training_moments(p)
     scored = []
     for name, fit in LINEAR_FITS.items():
         model = fit(m)

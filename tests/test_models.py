@@ -41,7 +41,7 @@ def test_split_is_about_a_fifth(prepared):
 
 def test_least_squares_is_minimum_norm_solution(prepared, arrays):
     (_, x, y), _ = arrays
-    model = least_squares(moments(prepared.train))
+    model = least_squares(yield_models.training_moments(prepared))
     xc, yc = _centered(x, y)
     w, *_ = np.linalg.lstsq(xc, yc, rcond=None)
     scale = np.abs(w).max()
@@ -51,7 +51,7 @@ def test_least_squares_is_minimum_norm_solution(prepared, arrays):
 
 def test_ridge_matches_closed_form(prepared, arrays):
     (_, x, y), _ = arrays
-    model = ridge(moments(prepared.train), 1.0)
+    model = ridge(yield_models.training_moments(prepared), 1.0)
     xc, yc = _centered(x, y)
     w = np.linalg.solve(xc.T @ xc + np.eye(x.shape[1]), xc.T @ yc)
     assert np.allclose(model.coefficients, w, rtol=1e-6, atol=1e-6 * np.abs(w).max())
@@ -60,7 +60,7 @@ def test_ridge_matches_closed_form(prepared, arrays):
 def test_lasso_meets_optimality_conditions(prepared, arrays):
     (_, x, y), _ = arrays
     alpha = 1.0
-    model = lasso(moments(prepared.train), alpha)
+    model = lasso(yield_models.training_moments(prepared), alpha)
     xc, yc = _centered(x, y)
     n = len(y)
     grad = xc.T @ (xc @ model.coefficients - yc) / n  # gradient of RSS / (2n)
@@ -154,3 +154,14 @@ def test_feature_matrix_carries_feature_names(spark, sf001, prepared):
     assert names == prepared.encoding.names()
     assert names[:4] == ["crop_year", "rainfall_mm", "pesticides_tonnes", "avg_temp"]
     assert len(names) == len(df.first()["features"])
+
+
+def test_column_moments_equal_dense_moments(prepared):
+    dense = moments(prepared.train)
+    columnar = yield_models.training_moments(prepared)
+    assert columnar.n == dense.n
+    scale = np.abs(dense.xtx).max()
+    assert np.allclose(columnar.xtx, dense.xtx, rtol=1e-9, atol=1e-9 * scale)
+    assert np.allclose(columnar.xty, dense.xty, rtol=1e-9, atol=1e-9 * np.abs(dense.xty).max())
+    assert np.allclose(columnar.sx, dense.sx, rtol=1e-9, atol=1e-9)
+    assert columnar.sy == pytest.approx(dense.sy, rel=1e-12) and columnar.syy == pytest.approx(dense.syy, rel=1e-12)
