@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.ml.regression import DecisionTreeRegressionModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,9 +159,12 @@ def yield_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _tree_predictions(p: Prepared) -> tuple[DecisionTreeRegressionModel, DataFrame]:
-    model = fit_tree(p.train)
-    return model, predict_tree(model, p.test)
+RAW_COLUMNS = [KEY, *CATEGORICAL, *NUMERIC]
+
+
+def _tree_predictions(p: Prepared) -> tuple[PipelineModel, DataFrame]:
+    model = fit_tree(p.train.select(*RAW_COLUMNS, LABEL, "label"), p.encoding)
+    return model, predict_tree(model, p.test.select(*RAW_COLUMNS, LABEL, "label"))
 
 
 def yield_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,15 +225,15 @@ def yield_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(KEY, LABEL, F.col("prediction").alias("predicted_yield"))
 
 
-def save_model(spark: SparkSession, encoding: FittedFeatures, tree: DecisionTreeRegressionModel, path: str) -> None:
-    """Saves the feature encoding and the tree under ``path`` (a new folder)."""
+def save_model(spark: SparkSession, encoding: FittedFeatures, tree: PipelineModel, path: str) -> None:
+    """Saves the feature encoding and the fitted tree pipeline under ``path`` (a new folder)."""
     encoding.save(spark, f"{path}/features")
     tree.write().save(f"{path}/tree")
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[FittedFeatures, DecisionTreeRegressionModel]:
+def load_model(spark: SparkSession, path: str) -> tuple[FittedFeatures, PipelineModel]:
     """Loads what ``save_model`` wrote."""
-    return FittedFeatures.load(spark, f"{path}/features"), DecisionTreeRegressionModel.load(f"{path}/tree")
+    return FittedFeatures.load(spark, f"{path}/features"), PipelineModel.load(f"{path}/tree")
 
 
 def yield_model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,9 +243,8 @@ def yield_model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{job_dir(spark, 'models')}/yield-{uuid.uuid4().hex}"
     save_model(spark, p.encoding, tree, path)
     fresh = spark.newSession()
-    encoding, loaded = load_model(fresh, path)
-    test_raw = p.test.select(KEY, *CATEGORICAL, *NUMERIC)
-    after = predict_tree(loaded, test_raw.select(KEY, encoding.features().alias("features")), output="prediction_after")
+    _, loaded = load_model(fresh, path)
+    after = predict_tree(loaded, p.test.select(*RAW_COLUMNS), output="prediction_after")
     return before.select(KEY, F.col("prediction").alias("prediction_before")).join(
         after.select(KEY, "prediction_after"), KEY
     )
@@ -257,26 +259,27 @@ def _missing_checks() -> list:
     ]
 
 
-def score_requests(requests: DataFrame, encoding: FittedFeatures, tree: DecisionTreeRegressionModel) -> tuple[DataFrame, DataFrame]:
+def score_requests(requests: DataFrame, encoding: FittedFeatures, tree: PipelineModel) -> tuple[DataFrame, DataFrame]:
     """(predictions for every request, rejected requests with their reasons).
 
     A request with a missing feature or an area or crop unknown to training
     gets a NULL prediction and a reject reason; it does not stop the job.
-    Rejected rows get a placeholder vector and their prediction is masked,
-    so valid and rejected requests stay in one pass without a join.
+    Rejected rows are scored with placeholder values (the first level of each
+    category, zeros) and their prediction masked, so valid and rejected
+    requests stay in one pass without a join.
     """
     checks = _missing_checks() + [(~encoding.known(c), f"unknown {c}") for c in CATEGORICAL]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks]))
     flagged = requests.withColumn("reject_reasons", reasons)
-    width = len(encoding.names())
-    placeholder = F.array_repeat(F.lit(0.0), width)
     valid = F.size("reject_reasons") == 0
-    vectors = flagged.select(
+    levels = dict(encoding.categorical)
+    placeholders = flagged.select(
         "request_id",
         "reject_reasons",
-        F.when(valid, encoding.features(strict=False)).otherwise(placeholder).alias("features"),
+        *[F.when(valid, F.col(c)).otherwise(F.lit(levels[c][0])).alias(c) for c in CATEGORICAL],
+        *[F.when(valid, F.col(c).cast("double")).otherwise(F.lit(0.0)).alias(c) for c in NUMERIC],
     )
-    scored = predict_tree(tree, vectors, output="__prediction")
+    scored = predict_tree(tree, placeholders, output="__prediction")
     predictions = scored.select(
         "request_id", F.when(F.size("reject_reasons") == 0, F.col("__prediction")).alias("predicted_yield")
     )
