@@ -37,6 +37,10 @@ from harrow.sources.catalog import create_or_replace_view, replace_session_table
 from harrow.sources.tables import read_table, table_path
 
 PANEL_KEYS = ["location", "report_date"]
+# Listings are ordered by location and day; later keys only break ties, so a
+# sort range can split one heavy location and day across several tasks.
+LISTING_ORDER = ["location", "report_date", "reported_at"]
+JOINED_ORDER = ["location", "report_date", "population", "new_vaccinations"]
 
 
 def _deaths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +122,7 @@ def current_vaccination_coverage(spark: SparkSession, data_dir: str) -> DataFram
 def rolling_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows with each location's cumulative vaccinations, by location and date."""
     return rolling_vaccinated(_deaths(spark, data_dir), _vaccinations(spark, data_dir)).orderBy(
-        *PANEL_KEYS
+        *JOINED_ORDER, "rolling_people_vaccinated"
     )
 
 
@@ -135,7 +139,7 @@ def location_vaccination_total(spark: SparkSession, data_dir: str) -> DataFrame:
         "population",
         "new_vaccinations",
         "total_people_vaccinated",
-    ).orderBy(*PANEL_KEYS)
+    ).orderBy(*JOINED_ORDER)
 
 
 def population_vs_vaccination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +147,7 @@ def population_vs_vaccination(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = joined_feeds(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
     return joined.select(
         "continent", "location", "report_date", "population", "new_vaccinations"
-    ).orderBy(*PANEL_KEYS)
+    ).orderBy(*JOINED_ORDER)
 
 
 PERCENT_POPULATION_VACCINATED = StructType(
@@ -176,7 +180,7 @@ def vaccination_coverage_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = replace_session_table(spark, "percent_population_vaccinated", PERCENT_POPULATION_VACCINATED, rows)
     return stored.withColumn(
         "percent_vaccinated", percent_of("rolling_people_vaccinated", "population")
-    ).orderBy(*PANEL_KEYS)
+    ).orderBy(*PANEL_KEYS, "new_vaccinations", "rolling_people_vaccinated")
 
 
 def coverage_view_sql(deaths_path: str, vaccinations_path: str) -> str:
@@ -258,20 +262,20 @@ def location_covid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def covid_deaths_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and column of the case feed, by location and report date."""
-    return _deaths(spark, data_dir).orderBy(*PANEL_KEYS)
+    return _deaths(spark, data_dir).orderBy(*LISTING_ORDER)
 
 
 def covid_vaccinations_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row and column of the vaccination feed, by location and report date."""
-    return _vaccinations(spark, data_dir).orderBy(*PANEL_KEYS)
+    return _vaccinations(spark, data_dir).orderBy(*LISTING_ORDER)
 
 
 def covid_daily_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative and new cases, cumulative deaths and population per row."""
     return (
         _deaths(spark, data_dir)
+        .orderBy(*LISTING_ORDER)
         .select("location", "report_date", "total_cases", "new_cases", "total_deaths", "population")
-        .orderBy(*PANEL_KEYS)
     )
 
 
@@ -280,6 +284,7 @@ def death_percentage_states(spark: SparkSession, data_dir: str, pattern: str = "
     return (
         _deaths(spark, data_dir)
         .where(F.col("location").ilike(pattern))
+        .orderBy(*LISTING_ORDER)
         .select(
             "location",
             "report_date",
@@ -287,7 +292,6 @@ def death_percentage_states(spark: SparkSession, data_dir: str, pattern: str = "
             "total_deaths",
             percent_of("total_deaths", "total_cases").alias("death_percentage"),
         )
-        .orderBy(*PANEL_KEYS)
     )
 
 
@@ -295,6 +299,7 @@ def infection_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the population with a recorded case, per row."""
     return (
         _deaths(spark, data_dir)
+        .orderBy(*LISTING_ORDER)
         .select(
             "location",
             "report_date",
@@ -302,7 +307,6 @@ def infection_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
             "total_cases",
             percent_of("total_cases", "population").alias("percent_population_infected"),
         )
-        .orderBy(*PANEL_KEYS)
     )
 
 

@@ -85,8 +85,10 @@ def housing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def housing_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies of repeated records, numbered within their group."""
+    # unique_id only breaks ties, so one heavily repeated address can be split
+    # over several sort ranges
     return duplicate_rows(_sales(spark, data_dir), repeat_key(), "unique_id").orderBy(
-        F.col("property_address").asc_nulls_first()
+        F.col("property_address").asc_nulls_first(), "unique_id"
     )
 
 
@@ -143,7 +145,7 @@ def sale_date_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_property_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales without a property address, by parcel."""
-    return _sales(spark, data_dir).where(F.col("property_address").isNull()).orderBy("parcel_id")
+    return _sales(spark, data_dir).where(F.col("property_address").isNull()).orderBy("parcel_id", "unique_id")
 
 
 def address_donor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
