@@ -129,16 +129,24 @@ class BatchLog(_Committed):
         return touched
 
     def read(self, buckets: list[int] | None = None, with_batch_id: bool = False) -> DataFrame:
-        """Every logged row (of the given buckets), each committed batch once."""
+        """Every logged row (of the given buckets), each committed batch once.
+
+        A batch's commit record names the buckets it holds rows for, so only
+        the folders of those batches and buckets are listed and read.
+        """
         commits = self.commits()
         extra = ["batch_id"] if with_batch_id else []
-        if commits is None or buckets == []:
+        if commits is not None and buckets is not None:
+            commits = commits.where(F.col("bucket").isin(buckets))
+        leaves = [] if commits is None else commits.select("batch_id", "attempt", "bucket").distinct().collect()
+        if not leaves:
             empty = self._empty()
             return empty.withColumn("batch_id", F.lit(None).cast("long")) if with_batch_id else empty
-        versions = [(r["batch_id"], r["attempt"]) for r in commits.select("batch_id", "attempt").distinct().collect()]
-        data = self._data(versions)
-        if buckets is not None:
-            data = data.where(F.col("bucket").isin(buckets))
+        layout = StructType([*self.schema.fields]).add("batch_id", LongType()).add("attempt", StringType()).add(
+            "bucket", IntegerType()
+        )
+        paths = [f"{self.path}/data/batch_id={r['batch_id']}/attempt={r['attempt']}/bucket={r['bucket']}" for r in leaves]
+        data = self.spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*paths)
         return data.select(*self.schema.fieldNames(), *extra)
 
 
