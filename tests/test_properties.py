@@ -150,3 +150,33 @@ def test_profile_report_sections_equal_their_queries(spark, tables):
     for key, want in expected.items():
         got = report[key]
         assert (got is None and want is None) or got == pytest.approx(float(want), rel=1e-12), key
+
+
+def test_approximate_describe_within_its_allowance(spark, tables):
+    import numpy as np
+
+    from harrow.plans import crop
+
+    approx = {r["column_name"]: r for r in crop.crop_describe_approx(spark, tables).collect()}
+    exact = {r["column_name"]: r for r in crop.crop_describe(spark, tables).collect()}
+    d = crop.crop_dedup_rows(spark, tables)
+    for column, e in exact.items():
+        a = approx[column]
+        assert (a["non_null"], a["minimum"], a["maximum"]) == (e["non_null"], e["minimum"], e["maximum"])
+        assert a["mean"] == pytest.approx(e["mean"], rel=1e-9) and a["std"] == pytest.approx(e["std"], rel=1e-9)
+        values = np.sort(np.array([r[0] for r in d.select(column).collect() if r[0] is not None], dtype=float))
+        n = len(values)
+        for name, p in (("q25", 0.25), ("median", 0.5), ("q75", 0.75)):
+            ranks = np.nonzero(values == a[name])[0]
+            assert len(ranks) and np.min(np.abs(ranks - (n - 1) * p)) <= 0.01 * n, (column, name)
+
+
+def test_approximate_distinct_counts_within_five_percent(spark, tables):
+    from harrow.operators.profiling import distinct_counts
+
+    raw = spark.read.parquet(f"{tables}/housing_sales.parquet")
+    exact = {r["column_name"]: r["distinct_count"] for r in distinct_counts(raw).collect()}
+    approx = {r["column_name"]: r for r in housing.housing_distinct_counts_approx(spark, tables).collect()}
+    assert [approx[c]["column_position"] for c in raw.columns] == list(range(len(raw.columns)))
+    for column, count in exact.items():
+        assert abs(approx[column]["distinct_estimate"] - count) <= 0.05 * count, column
