@@ -96,3 +96,28 @@ def test_monthly_ratings_match_plain_python(spark, sf001):
         present = [s for s in stars if s is not None]
         assert got[key][0] == len(stars)
         assert got[key][1] == (sum(present) / len(present) if present else None)
+
+
+def test_export_and_quarantine_partition_the_records(spark, sf001):
+    from harrow.plans import reviews
+
+    keys = lambda df: sorted((r["page_id"], r["article_position"]) for r in df.select("page_id", "article_position").collect())
+    exported, quarantined = keys(reviews.review_export(spark, sf001)), keys(reviews.review_quarantine(spark, sf001))
+    assert not set(exported) & set(quarantined)
+    assert sorted(exported + quarantined) == keys(reviews.review_fields(spark, sf001))
+    counts = reviews.review_rating_counts(spark, sf001).groupBy().sum("review_count").first()[0]
+    assert counts == len(exported)
+
+
+def test_record_count_equals_article_tags_outside_scripts(spark, sf001):
+    import re
+
+    from harrow.plans import reviews
+
+    pages = spark.read.parquet(f"{sf001}/review_pages.parquet").select("page_id", "html").collect()
+    script = re.compile(r"<script\b[^>]*>.*?</script\s*>", re.IGNORECASE | re.DOTALL)
+    want = {r["page_id"]: len(re.findall(r"<article\b", script.sub("", r["html"]), re.IGNORECASE)) for r in pages}
+    got = {}
+    for r in reviews.review_records(spark, sf001).select("page_id").collect():
+        got[r["page_id"]] = got.get(r["page_id"], 0) + 1
+    assert {k: v for k, v in want.items() if v} == got
