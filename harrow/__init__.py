@@ -10,4 +10,4 @@ Layout:
   streaming/  incremental and streaming versions of the jobs
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
