@@ -10,8 +10,8 @@ take one committed attempt per batch, so no row is counted twice.
 
 ``VersionedBuckets``: a result table in hash buckets of its key. A commit
 replaces the buckets it lists by writing a new version of them; readers take,
-for each bucket, the newest committed version. Only those version folders
-are listed and read.
+for each bucket, the newest committed version. Commit records say which
+buckets got rows, so readers open exactly the folders they need.
 
 Bucket-wise recomputation keeps a result current when a new row can change
 earlier results of its key (a late report changes later running totals; a
@@ -28,14 +28,19 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
 from harrow import __version__
 from harrow.sources.storage import job_dir
 from harrow.sources.tables import table_path
 
 COMMIT_SCHEMA = StructType(
-    [StructField("bucket", IntegerType()), StructField("batch_id", LongType()), StructField("attempt", StringType())]
+    [
+        StructField("bucket", IntegerType()),
+        StructField("has_rows", BooleanType()),
+        StructField("batch_id", LongType()),
+        StructField("attempt", StringType()),
+    ]
 )
 
 
@@ -88,14 +93,19 @@ class _Committed:
     def _write(self, batch_id: int, df: DataFrame, buckets: list[int]) -> None:
         attempt = uuid.uuid4().hex[:12]
         folder = f"batch_id={batch_id}/attempt={attempt}"
+        target = f"{self.path}/data/{folder}"
         (
             df.select(*self.schema.fieldNames())
             .withColumn("bucket", bucket_of(self.key, self.buckets))
             .write.mode("errorifexists")
             .partitionBy("bucket")
-            .parquet(f"{self.path}/data/{folder}")
+            .parquet(target)
         )
-        commit = self.spark.createDataFrame([(int(b),) for b in buckets], "bucket int")
+        # which buckets got files, from the file listing alone (no data scan)
+        layout = StructType([*self.schema.fields]).add("bucket", IntegerType())
+        files = self.spark.read.schema(layout).parquet(target).inputFiles()
+        filled = {int(part.split("=", 1)[1]) for f in files for part in f.split("/") if part.startswith("bucket=")}
+        commit = self.spark.createDataFrame([(int(b), int(b) in filled) for b in buckets], "bucket int, has_rows boolean")
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/commits/{folder}")
 
     def commits(self) -> DataFrame | None:
@@ -106,15 +116,6 @@ class _Committed:
         first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
         return rows.join(first, ["batch_id", "attempt"], "left_semi")
 
-    def _data(self, versions: list[tuple[int, str]]) -> DataFrame | None:
-        layout = StructType([*self.schema.fields]).add("batch_id", LongType()).add("attempt", StringType()).add(
-            "bucket", IntegerType()
-        )
-        paths = [f"{self.path}/data/batch_id={b}/attempt={a}" for b, a in versions]
-        if not paths:
-            return None
-        return self.spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*paths)
-
     def _empty(self) -> DataFrame:
         return self.spark.createDataFrame([], self.schema)
 
@@ -136,8 +137,10 @@ class BatchLog(_Committed):
         """
         commits = self.commits()
         extra = ["batch_id"] if with_batch_id else []
-        if commits is not None and buckets is not None:
-            commits = commits.where(F.col("bucket").isin(buckets))
+        if commits is not None:
+            commits = commits.where(F.col("has_rows"))
+            if buckets is not None:
+                commits = commits.where(F.col("bucket").isin(buckets))
         leaves = [] if commits is None else commits.select("batch_id", "attempt", "bucket").distinct().collect()
         if not leaves:
             empty = self._empty()
@@ -157,24 +160,30 @@ class VersionedBuckets(_Committed):
         """Makes ``rows`` the content of ``buckets`` (rows outside them are ignored)."""
         self._write(batch_id, rows.where(bucket_of(self.key, self.buckets).isin(buckets)), buckets)
 
-    def _latest(self) -> list[tuple[int, int, str]]:
+    def _latest(self) -> list[tuple[int, int, str, bool]]:
         commits = self.commits()
         if commits is None:
             return []
-        newest = commits.groupBy("bucket").agg(F.max_by(F.struct("batch_id", "attempt"), "batch_id").alias("v"))
-        return [(r["bucket"], r["v"]["batch_id"], r["v"]["attempt"]) for r in newest.collect()]
+        newest = commits.groupBy("bucket").agg(
+            F.max_by(F.struct("batch_id", "attempt", "has_rows"), "batch_id").alias("v")
+        )
+        return [(r["bucket"], r["v"]["batch_id"], r["v"]["attempt"], r["v"]["has_rows"]) for r in newest.collect()]
 
     def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The current rows, of all buckets or of the given ones."""
-        latest = [v for v in self._latest() if buckets is None or v[0] in buckets]
+        """The current rows, of all buckets or of the given ones.
+
+        Only the folder of each bucket's newest version is read; a bucket
+        whose newest version is empty contributes nothing.
+        """
+        latest = [v for v in self._latest() if (buckets is None or v[0] in buckets) and v[3]]
         if not latest:
             return self._empty()
-        data = self._data(sorted({(b, a) for _, b, a in latest}))
-        # one row per bucket at most, so the broadcast is bounded by the bucket count
-        chosen = self.spark.createDataFrame(latest, "bucket int, batch_id long, attempt string")
-        return data.join(F.broadcast(chosen), ["bucket", "batch_id", "attempt"], "left_semi").select(
-            *self.schema.fieldNames()
+        layout = StructType([*self.schema.fields]).add("batch_id", LongType()).add("attempt", StringType()).add(
+            "bucket", IntegerType()
         )
+        paths = [f"{self.path}/data/batch_id={b}/attempt={a}/bucket={bk}" for bk, b, a, _ in latest]
+        data = self.spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*paths)
+        return data.select(*self.schema.fieldNames())
 
     def stale_versions(self) -> list[str]:
         """Folders of versions that no reader uses any more, for housekeeping."""
@@ -182,6 +191,6 @@ class VersionedBuckets(_Committed):
         rows = _read_or_none(self.spark, COMMIT_SCHEMA, f"{self.path}/commits", f"{self.path}/commits")
         if rows is None or commits is None:
             return []
-        live = {(b, a) for _, b, a in self._latest()}
+        live = {(b, a) for _, b, a, _ in self._latest()}
         every = {(r["batch_id"], r["attempt"]) for r in rows.select("batch_id", "attempt").distinct().collect()}
         return [f"{self.path}/data/batch_id={b}/attempt={a}" for b, a in sorted(every - live)]
