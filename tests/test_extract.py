@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import os
 
 from harrow.functions.html_tree import first, parse, records
@@ -98,9 +100,11 @@ def test_monthly_ratings_match_plain_python(spark, sf001):
         assert got[key][1] == (sum(present) / len(present) if present else None)
 
 
-def test_export_and_quarantine_partition_the_records(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_export_and_quarantine_partition_the_records(spark, sf001, odd, folder):
     from harrow.plans import reviews
 
+    sf001 = sf001 if folder == "sf0.01" else odd
     keys = lambda df: sorted((r["page_id"], r["article_position"]) for r in df.select("page_id", "article_position").collect())
     exported, quarantined = keys(reviews.review_export(spark, sf001)), keys(reviews.review_quarantine(spark, sf001))
     assert not set(exported) & set(quarantined)
@@ -109,11 +113,13 @@ def test_export_and_quarantine_partition_the_records(spark, sf001):
     assert counts == len(exported)
 
 
-def test_record_count_equals_article_tags_outside_scripts(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_record_count_equals_article_tags_outside_scripts(spark, sf001, odd, folder):
     import re
 
     from harrow.plans import reviews
 
+    sf001 = sf001 if folder == "sf0.01" else odd
     pages = spark.read.parquet(f"{sf001}/review_pages.parquet").select("page_id", "html").collect()
     script = re.compile(r"<script\b[^>]*>.*?</script\s*>", re.IGNORECASE | re.DOTALL)
     want = {r["page_id"]: len(re.findall(r"<article\b", script.sub("", r["html"]), re.IGNORECASE)) for r in pages}
