@@ -87,7 +87,9 @@ def mixing_plan(spark: SparkSession, sized: DataFrame) -> DataFrame:
     )
     for level in range(1, LEVELS + 1):
         plan = _refined(write_table(spark, plan, "mixing_plan"), sized, level)
-    return write_table(spark, plan.drop("rest"), "mixing_plan")
+    # Without a rest nothing is taken once more, not even documents without words.
+    more = F.col("target") > F.col("whole") * F.col("source_size")
+    return write_table(spark, plan.drop("rest").withColumn("below", F.when(more, F.col("below")).otherwise(0)), "mixing_plan")
 
 
 def _refined(plan: DataFrame, sized: DataFrame, level: int) -> DataFrame:

@@ -199,7 +199,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     different = repeated.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("home")
     )
-    around = different.groupBy("anchor").agg(F.count(F.lit(1)).alias("around"))
+    # Stored first, so that the join below can split an anchor with many surroundings.
+    around = write_table(spark, different.groupBy("anchor").agg(F.count(F.lit(1)).alias("around")), "anchor_surroundings")
     different = write_table(spark, different.join(around, "anchor"), "different_passages")
 
     wanted = different.where("around > 1").groupBy("home.doc_id", "home.text_key").agg(F.collect_list(F.struct(

@@ -65,7 +65,7 @@ class Examples:
         return np.bincount(self.bins, np.repeat(errors, self.lengths), BINS)
 
 
-def descend(parameters: list[np.ndarray], slopes, steps: int = 60, rate: float = 0.05) -> None:
+def descend(parameters: list[np.ndarray], slopes, steps: int = 200, rate: float = 0.05) -> None:
     """Adam: moves ``parameters`` in place against the gradients that ``slopes()`` returns."""
     means, squares = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters]
     for step in range(1, steps + 1):
