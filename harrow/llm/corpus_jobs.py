@@ -88,7 +88,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade, its chance of the top grade, and whether it is kept."""
+    """Each document's expected grade, its chances of the better ones, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     grades = quality.graded_texts(docs, labelled_documents(spark, data_dir))
-    return grades.selectExpr("*", f"top_chance >= {quality.LEAST_CHANCE} AS kept")
+    return grades.selectExpr("*", f"above_lowest >= {quality.LEAST_CHANCE} AS kept")

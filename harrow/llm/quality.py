@@ -27,8 +27,9 @@ EXAMPLES_PER_GRADE = 1200
 #: Grades from the two labels: 0 junk, 1 readable but toxic, 2 good.
 GRADE = "CASE WHEN quality = 0 THEN 0 WHEN toxic = 1 THEN 1 WHEN quality = 1 AND toxic = 0 THEN 2 END"
 TOP_GRADE = 2
-#: A document is kept if its chance of the top grade is at least this.
+#: A document is kept if its chance of a grade above 0 is at least this.
 LEAST_CHANCE = 0.5
+CHANCES = ["expected_grade", "above_lowest", "highest"]
 
 
 class GradeScale:
@@ -46,6 +47,7 @@ class GradeScale:
 
     def fit(self, texts: Examples, grades: np.ndarray, decay: float = 1e-4) -> GradeScale:
         top = len(self.gaps) + 1
+        used = np.any([texts.telling(grades > j) for j in range(top)], axis=0)
         share = np.bincount(grades, minlength=top + 1)
         balance = 1 / (share[grades] * np.count_nonzero(share))
 
@@ -59,14 +61,15 @@ class GradeScale:
             by_upper, by_lower = upper * (1 - upper) / chance * balance, lower * (1 - lower) / chance * balance
             by_threshold = np.bincount(grades, by_upper, top + 2)[1 : top + 1] - np.bincount(grades + 1, by_lower, top + 2)[1 : top + 1]
             gaps = np.cumsum(by_threshold[::-1])[::-1][1:] * np.exp(self.gaps)
-            return [texts.gradient(by_lower - by_upper) + decay * self.weights, by_threshold.sum(keepdims=True), gaps]
+            return [texts.gradient(by_lower - by_upper) * used + decay * self.weights, by_threshold.sum(keepdims=True), gaps]
 
         descend([self.weights, self.first, self.gaps], slopes)
         return self
 
 
 def graded_texts(docs: DataFrame, rated: DataFrame, grade: str = GRADE, top: int = TOP_GRADE) -> DataFrame:
-    """doc_id, ``expected_grade`` and ``top_chance``, the chance of the highest grade.
+    """doc_id, ``expected_grade``, and the chances ``above_lowest`` of any but the lowest
+    grade and ``highest`` of the highest one.
 
     ``rated`` has doc_id, text and the columns of the SQL expression ``grade``, whose
     values run from 0 to ``top``.
@@ -76,11 +79,11 @@ def graded_texts(docs: DataFrame, rated: DataFrame, grade: str = GRADE, top: int
     grades = answers.get("grade", np.full(1, top))
     if len(np.unique(grades)) < 2:
         only = int(grades[0])
-        return docs.select("doc_id", F.lit(float(only)).alias("expected_grade"), F.lit(float(only == top)).alias("top_chance"))
+        return docs.select("doc_id", *[F.lit(float(x)).alias(c) for c, x in zip(CHANCES, (only, only > 0, only == top))])
     scale = GradeScale(top).fit(texts, grades)
 
     def judge(bins: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
         above = scale.above(np.add.reduceat(scale.weights[bins], starts))
-        return [above.sum(axis=1), above[:, -1]]
+        return [above.sum(axis=1), above[:, 0], above[:, -1]]
 
-    return scored(docs, judge, ["expected_grade", "top_chance"])
+    return scored(docs, judge, CHANCES, scale.weights != 0)

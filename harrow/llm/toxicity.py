@@ -41,11 +41,12 @@ class Link:
         if len(np.unique(truth)) < 2:
             self.bias[:] = 20.0 if truth.all() and len(truth) else -20.0
             return self
+        used = texts.telling(truth)
         balance = np.where(truth, 0.5 / truth.mean(), 0.5 / (1 - truth.mean())) / len(truth)
 
         def slopes() -> list[np.ndarray]:
             errors = (sigmoid(self.score(texts.scores(self.weights), earlier)) - truth) * balance
-            return [texts.gradient(errors) + decay * self.weights, earlier.T @ errors, errors.sum(keepdims=True)]
+            return [texts.gradient(errors) * used + decay * self.weights, earlier.T @ errors, errors.sum(keepdims=True)]
 
         descend([self.weights, self.extra, self.bias], slopes)
         return self
@@ -89,13 +90,18 @@ def probabilities(links: list[Link], categories: int, bins: np.ndarray, starts:
     return list(found.T) if links else [np.zeros(len(starts))] * categories
 
 
+def used_features(links: list[Link]) -> np.ndarray:
+    return np.any([link.weights != 0 for link in links] or [np.zeros(BINS, dtype=bool)], axis=0)
+
+
 def toxicity_scores(docs: DataFrame, labelled: DataFrame, categories: dict[str, str] = CATEGORIES) -> DataFrame:
     """doc_id and, for each category, its probability as a column of that name."""
     links = toxicity_chain(labelled, categories)
-    return scored(docs, lambda bins, starts: probabilities(links, len(categories), bins, starts), list(categories))
+    return scored(docs, lambda bins, starts: probabilities(links, len(categories), bins, starts), list(categories), used_features(links))
 
 
 def non_toxic_documents(docs: DataFrame, labelled: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``docs`` whose probability of the last category is at most ``threshold``."""
     links = toxicity_chain(labelled)
-    return rows_where(docs, lambda bins, starts: probabilities(links, len(CATEGORIES), bins, starts)[-1] <= threshold)
+    clean = lambda bins, starts: probabilities(links, len(CATEGORIES), bins, starts)[-1] <= threshold
+    return rows_where(docs, clean, used_features(links))

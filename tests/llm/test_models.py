@@ -42,14 +42,14 @@ def test_grades_of_unrated_documents(spark):
     found = [r for r in quality.graded_texts(docs, labelled).collect() if r.doc_id % 2]
     grade = lambda i: 0 if truth[i][0] == 0 else 2 - truth[i][1]
     assert sum(round(r.expected_grade) == grade(r.doc_id) for r in found) >= 0.9 * len(found)
-    assert sum((r.top_chance >= 0.5) == (grade(r.doc_id) == 2) for r in found) >= 0.95 * len(found)
+    assert sum((r.highest >= 0.5) == (grade(r.doc_id) == 2) for r in found) >= 0.95 * len(found)
 
 
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark)
     none = docs.where("false").select("doc_id", "text", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
     assert toxicity.non_toxic_documents(docs, none).count() == docs.count()
-    assert quality.graded_texts(docs, none).where("top_chance = 1").count() == docs.count()
+    assert quality.graded_texts(docs, none).where("highest = 1").count() == docs.count()
     one = docs.select("doc_id", "text", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
     assert toxicity.non_toxic_documents(docs, one).columns == docs.columns
     assert toxicity.toxicity_scores(docs.where("false"), one).count() == 0
