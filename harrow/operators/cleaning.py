@@ -41,13 +41,13 @@ def fill_from_siblings(df: DataFrame, key: str, order: str, column: str) -> Data
         .agg(F.min_by(column, order).alias("__donor"))
         .withColumnRenamed(key, "__donor_key")
     )
-    filled = df.join(donors, df[key] == donors["__donor_key"], "left")
-    return filled.select(
-        *[
-            F.coalesce(F.col(column), F.col("__donor")).alias(column) if c == column else F.col(c)
-            for c in df.columns
-        ]
+    # Only rows that lack the value are joined. The others keep their partitioning, so a
+    # key with many rows does not gather them in one task here or in what follows.
+    lacking = df.where(F.col(column).isNull())
+    filled = lacking.join(donors, lacking[key] == donors["__donor_key"], "left").select(
+        *[F.col("__donor").alias(column) if c == column else F.col(c) for c in df.columns]
     )
+    return df.where(F.col(column).isNotNull()).union(filled)
 
 
 def donor_pairs(df: DataFrame, key: str, order: str, column: str) -> DataFrame:

@@ -24,6 +24,7 @@ from harrow.operators.profiling import (
     table_shape,
     value_counts,
 )
+from harrow.sources.storage import checkpointed
 from harrow.sources.tables import read_table
 
 WORK_COLUMNS = [
@@ -147,7 +148,7 @@ def profile_report(crop: DataFrame) -> DataFrame:
     and distinct counts read it instead of repeating the deduplication.
     """
     w = working_table(crop)
-    d = dedup_rows(w).checkpoint()
+    d = checkpointed(dedup_rows(w))
     parts = [
         _section(null_counts(w), "null_count", "column_name", None, "null_count"),
         _section(column_profile(w), "non_null_count", "column_name", None, "non_null_count"),

@@ -30,7 +30,7 @@ from harrow.ml.linear import LinearModel, encoded_moments, lasso, least_squares,
 from harrow.ml.metrics import regression_metrics
 from harrow.ml.tree import fit_tree, predict_tree
 from harrow.sources.sinks import write_table
-from harrow.sources.storage import job_dir
+from harrow.sources.storage import checkpointed, job_dir
 from harrow.sources.tables import read_table
 
 SCALED_NAMES = {
@@ -43,9 +43,9 @@ SCALED_NAMES = {
 
 @dataclass
 class Prepared:
-    """Encoded modelling rows (checkpointed) and the fitted encoding."""
+    """Modelling rows (checkpointed) and the fitted encoding."""
 
-    rows: DataFrame  # row_index, is_test, raw features, label, scaled columns, features
+    rows: DataFrame  # row_index, is_test, raw features, label, scaled columns
     encoding: FittedFeatures
 
     @property
@@ -56,12 +56,16 @@ class Prepared:
     def test(self) -> DataFrame:
         return self.rows.where(F.col("is_test"))
 
+    def with_features(self, rows: DataFrame) -> DataFrame:
+        """Adds the feature vector ``features``; its length is that of the encoding, so it is not stored."""
+        return rows.withColumn("features", self.encoding.features())
+
 
 def prepare(crop: DataFrame) -> Prepared:
-    """Split, fit the encoding on training rows and encode every modelling row."""
-    rows = split_rows(crop).checkpoint(eager=True)
+    """Split, fit the encoding on training rows and scale every modelling row."""
+    rows = checkpointed(split_rows(crop))
     encoding = FittedFeatures.fit(rows.where(~F.col("is_test")))
-    encoded = rows.select(
+    scaled = rows.select(
         KEY,
         "is_test",
         *CATEGORICAL,
@@ -69,11 +73,8 @@ def prepare(crop: DataFrame) -> Prepared:
         LABEL,
         F.col(LABEL).cast("double").alias("label"),
         *[encoding.scaled(c).alias(SCALED_NAMES[c]) for c in NUMERIC],
-        encoding.indicators("area").alias("area_vector"),
-        encoding.indicators("item").alias("item_vector"),
-        encoding.features().alias("features"),
-    ).checkpoint(eager=True)
-    return Prepared(encoded, encoding)
+    )
+    return Prepared(checkpointed(scaled), encoding)
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> Prepared:
@@ -94,7 +95,8 @@ def yield_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 def yield_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-first indicator vectors of area and crop."""
     p = _prepared(spark, data_dir)
-    return p.rows.select(KEY, "is_test", "area_vector", "item_vector")
+    vectors = [p.encoding.indicators(c).alias(f"{c}_vector") for c in CATEGORICAL]
+    return p.rows.select(KEY, "is_test", *vectors)
 
 
 def yield_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,7 @@ def yield_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     p = _prepared(spark, data_dir)
     names = p.encoding.names()
-    return p.rows.select(
+    return p.with_features(p.rows).select(
         KEY, "is_test", F.col("features").alias("features", metadata={"feature_names": names}), "label"
     )
 
@@ -153,7 +155,7 @@ def yield_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and R-squared of least squares on the held-out rows."""
     p = _prepared(spark, data_dir)
     model = _linear(p, "Linear Regression")
-    scored = p.test.select("label", model.predict("features").alias("prediction"))
+    scored = p.with_features(p.test).select("label", model.predict("features").alias("prediction"))
     return regression_metrics(scored, "label", "prediction").select(
         F.lit("Linear Regression").alias("model"), "test_rows", "mae", "r2"
     )
@@ -206,7 +208,7 @@ def yield_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = []
     for name, fit in LINEAR_FITS.items():
         model = fit(m)
-        scored.append(p.test.select(F.lit(name).alias("model"), "label", model.predict("features").alias("prediction")))
+        scored.append(p.with_features(p.test).select(F.lit(name).alias("model"), "label", model.predict("features").alias("prediction")))
     _, tree_scored = _tree_predictions(p)
     scored.append(tree_scored.select(F.lit("Decision Tree").alias("model"), "label", "prediction"))
     knn = _knn(p, exact=True)

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -21,8 +21,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     The configured folder itself is used (not the per-application subfolder
     Spark creates below it for RDD checkpoints), so a job started again in a
-    new application finds the progress and tables of the earlier one. When
-    the setting is missing and Spark runs in local mode, a new private folder
+    new application finds the progress and tables of the earlier one. Without
+    the setting, a folder given to ``setCheckpointDir`` is used the same way. When
+    neither is there and Spark runs in local mode, a new private folder
     is created for this application; on a cluster a missing setting is an
     error, since a machine-local folder is not visible to executors.
     """
@@ -35,6 +36,9 @@ def shared_dir(spark: SparkSession) -> str:
     key = sc.applicationId
     if key in _LOCAL_FALLBACK:
         return _LOCAL_FALLBACK[key]
+    given = sc.getCheckpointDir()
+    if given:
+        return given.rstrip("/").rpartition("/")[0]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that every "
@@ -42,11 +46,16 @@ def shared_dir(spark: SparkSession) -> str:
         )
     folder = tempfile.mkdtemp(prefix="harrow-")
     _LOCAL_FALLBACK[key] = folder
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(folder)
+    sc.setCheckpointDir(folder)
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` stored in the shared folder, which cuts its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_dir(spark: SparkSession, name: str) -> str:
     """A stable folder for job ``name`` below the shared folder.
 

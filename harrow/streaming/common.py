@@ -30,10 +30,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
 
-from harrow import __version__
 from harrow.sources.storage import job_dir
 from harrow.sources.tables import table_path
 
+#: Part of every progress folder's name; raised when saved progress can no longer be resumed.
+STATE_FORMAT = 1
+
+INPUT_SCHEMA = "path string, modificationTime timestamp, length long, generation int"
+
 COMMIT_SCHEMA = StructType(
     [
         StructField("bucket", IntegerType()),
@@ -50,17 +54,29 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(data_dir, name) + "*")
+    # A pattern that only the table's own name fits: a stream takes a single file only by pattern.
+    path = table_path(data_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def stream_root(spark: SparkSession, job: str, source: str) -> str:
-    """A stable folder for one job over one source: reruns resume from it.
+def stream_root(spark: SparkSession, job: str, source: str, tables: list[str]) -> str:
+    """A stable folder for one job over some tables of a data folder: reruns resume from it.
 
-    The library version is part of the name, so progress saved by an older
-    release is never resumed by a changed plan.
+    Tables are expected to gain files. If a file that an earlier run found is gone or
+    changed, the table was rewritten, and what it held may already be counted. The job
+    then starts afresh in a new folder and reads the whole table again.
     """
-    tag = hashlib.sha1(f"{__version__}:{source}".encode("utf-8")).hexdigest()[:16]
-    return f"{job_dir(spark, job)}/{tag}"
+    tag = hashlib.sha1(f"{STATE_FORMAT}:{source}".encode("utf-8")).hexdigest()[:16]
+    base = f"{job_dir(spark, job)}/{tag}"
+    paths = [table_path(source, name) for name in tables]
+    files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
+    seen, generation = _read_or_none(spark, spark.createDataFrame([], INPUT_SCHEMA).schema, f"{base}/inputs"), 0
+    if seen is not None:
+        generation = seen.agg(F.max("generation")).first()[0]
+        lost = seen.where(F.col("generation") == generation).join(files, files.columns, "left_anti")
+        generation += int(not lost.isEmpty())
+    files.withColumn("generation", F.lit(generation)).coalesce(1).write.mode("append").parquet(f"{base}/inputs")
+    return f"{base}/generation-{generation}"
 
 
 def bucket_of(key: str | list[str], buckets: int) -> Column:

@@ -60,7 +60,7 @@ def run_coverage_stream(
 
 def vaccination_coverage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coverage kept current while both feeds stream in; resumes from saved progress."""
-    root = stream_root(spark, "vaccination_coverage_stream", data_dir)
+    root = stream_root(spark, "vaccination_coverage_stream", data_dir, ["covid_deaths", "covid_vaccinations"])
     return run_coverage_stream(spark, data_dir, root)
 
 
@@ -86,7 +86,9 @@ def run_daily_numbers_stream(
     changes = BatchLog(spark, f"{root}/changes", spark.createDataFrame([], CHANGE_SCHEMA).schema, "report_date", 1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         changes.append(batch_id, batch)
+        batch.unpersist()
 
     query = (
         sums.writeStream.outputMode("update")
@@ -108,5 +110,5 @@ def run_daily_numbers_stream(
 
 def global_daily_numbers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worldwide daily numbers kept current while the case feed streams in."""
-    root = stream_root(spark, "global_daily_numbers_stream", data_dir)
+    root = stream_root(spark, "global_daily_numbers_stream", data_dir, ["covid_deaths"])
     return run_daily_numbers_stream(spark, data_dir, root)

@@ -29,7 +29,9 @@ def run_housing_stream(
     result = VersionedBuckets(spark, f"{root}/clean", cleaned_schema, "parcel_id", buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         touched = log.append(batch_id, batch)
+        batch.unpersist()
         if touched:
             result.replace(batch_id, clean_sales(log.read(touched)), touched)
 
@@ -45,5 +47,5 @@ def run_housing_stream(
 
 def housing_cleanup_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned sales table, maintained incrementally; resumes after a stop."""
-    root = stream_root(spark, "housing_cleanup_incremental", data_dir)
+    root = stream_root(spark, "housing_cleanup_incremental", data_dir, ["housing_sales"])
     return run_housing_stream(spark, data_dir, root)

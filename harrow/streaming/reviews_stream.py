@@ -32,5 +32,5 @@ def run_review_stream(
 
 def review_extract_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review table fed by the page stream; resumes from saved progress."""
-    root = stream_root(spark, "review_extract_stream", data_dir)
+    root = stream_root(spark, "review_extract_stream", data_dir, ["review_pages"])
     return run_review_stream(spark, data_dir, root)

@@ -50,13 +50,13 @@ def run_upsert_stream(
 
 def covid_deaths_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest published version of each (location, day) of the case feed."""
-    root = stream_root(spark, "covid_deaths_upsert", data_dir)
+    root = stream_root(spark, "covid_deaths_upsert", data_dir, ["covid_deaths"])
     return run_upsert_stream(spark, data_dir, "covid_deaths", ["location", "report_date"], "reported_at", root)
 
 
 def covid_vaccinations_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest published version of each (location, day) of the vaccination feed."""
-    root = stream_root(spark, "covid_vaccinations_upsert", data_dir)
+    root = stream_root(spark, "covid_vaccinations_upsert", data_dir, ["covid_vaccinations"])
     return run_upsert_stream(
         spark, data_dir, "covid_vaccinations", ["location", "report_date"], "reported_at", root
     )

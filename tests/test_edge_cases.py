@@ -27,6 +27,7 @@ from harrow.operators.profiling import (
     duplicate_count,
     null_counts,
 )
+from harrow.plans import housing
 from harrow.ml.metrics import regression_metrics
 
 
@@ -240,3 +241,16 @@ def test_bad_counts_fail_without_ansi_mode(spark):
             one(spark, trimmed_bigint("v"), ["12", "1.5e3"])
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_busy_parcel_is_spread_by_the_full_repeat_key(spark, sf001):
+    """Between the fill and the removal of repeats, rows are dealt out by all key columns."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cleaned = housing.clean_sales(spark.read.parquet(f"{sf001}/housing_sales.parquet"))
+        plan = cleaned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    keys = ("parcel_id", "property_address", "sale_price", "legal_reference")
+    assert any(all(k in line for k in keys) for line in plan.splitlines() if "Exchange hashpartitioning" in line)

@@ -19,8 +19,8 @@ def prepared(request, spark, sf001, odd):
 
 @pytest.fixture(scope="module")
 def arrays(prepared):
-    train = prepared.train.select("row_index", "features", "label").orderBy("row_index").collect()
-    test = prepared.test.select("row_index", "features", "label").orderBy("row_index").collect()
+    train = prepared.with_features(prepared.train).select("row_index", "features", "label").orderBy("row_index").collect()
+    test = prepared.with_features(prepared.test).select("row_index", "features", "label").orderBy("row_index").collect()
     as_np = lambda rows: (
         np.array([r["row_index"] for r in rows]),
         np.array([r["features"] for r in rows], dtype=float),
@@ -157,7 +157,7 @@ def test_feature_matrix_carries_feature_names(spark, sf001, prepared):
 
 
 def test_column_moments_equal_dense_moments(prepared):
-    dense = moments(prepared.train)
+    dense = moments(prepared.with_features(prepared.train))
     columnar = yield_models.training_moments(prepared)
     assert columnar.n == dense.n
     scale = np.abs(dense.xtx).max()

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harrow.plans import covid, housing
+from harrow.streaming import covid_streams
 from harrow.streaming.covid_streams import run_coverage_stream, run_daily_numbers_stream
 from harrow.streaming.housing_incremental import run_housing_stream
 from harrow.streaming.reviews_stream import run_review_stream
@@ -159,3 +160,15 @@ def test_view_reflects_rows_added_after_it_was_created(spark, split_dir):
     after = spark.table("percent_population_vaccinated_view").count()
     assert after > before
     assert after == covid.vaccination_coverage(spark, data).count()
+
+
+def test_rewritten_table_and_sibling_folder_are_not_counted_twice(spark, sf001, scratch_dir):
+    source = spark.read.parquet(f"{sf001}/covid_deaths.parquet").limit(2000)
+    source.write.parquet(f"{scratch_dir}/covid_deaths.parquet")
+    source.write.parquet(f"{scratch_dir}/covid_deaths.parquet_old")
+    want = sorted(map(tuple, covid.global_daily_numbers(spark, scratch_dir).collect()))
+    first = covid_streams.global_daily_numbers_stream(spark, scratch_dir).collect()
+    source.repartition(3).write.mode("overwrite").parquet(f"{scratch_dir}/covid_deaths.parquet")
+    second = covid_streams.global_daily_numbers_stream(spark, scratch_dir).collect()
+    assert sorted(map(tuple, first)) == want
+    assert sorted(map(tuple, second)) == want
