@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harrow.ml.features import (
@@ -117,6 +117,19 @@ def feature_names(spark: SparkSession, data_dir: str) -> list[str]:
     return _prepared(spark, data_dir).encoding.names()
 
 
+def yield_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(position, feature): the name of each entry of the feature vector, from 0."""
+    train = split_rows(read_table(spark, data_dir, "crop_yield")).where(~F.col("is_test"))
+    parts = F.array(*[F.struct(F.lit(i).alias("part"), F.lit(c).alias("name"), F.col(c).alias("level")) for i, c in enumerate(CATEGORICAL)])
+    levels = train.select(F.inline(parts)).distinct()
+    nth = F.row_number().over(Window.partitionBy("part").orderBy("level"))
+    kept = levels.withColumn("nth", nth).where("nth > 1").select("part", "nth", F.concat("name", F.lit("="), "level").alias("feature"))
+    numeric = spark.createDataFrame([(-1, i, c) for i, c in enumerate(NUMERIC)], "part int, nth int, feature string")
+    # One row per name, so the window over all of them stays small.
+    place = (F.row_number().over(Window.orderBy("part", "nth")) - 1).alias("position")
+    return numeric.union(kept).select(place, "feature").orderBy("position")
+
+
 LINEAR_FITS = {
     "Linear Regression": least_squares,
     "Lasso": lambda m: lasso(m, 1.0),

@@ -165,3 +165,9 @@ def test_column_moments_equal_dense_moments(prepared):
     assert np.allclose(columnar.xty, dense.xty, rtol=1e-9, atol=1e-9 * np.abs(dense.xty).max())
     assert np.allclose(columnar.sx, dense.sx, rtol=1e-9, atol=1e-9)
     assert columnar.sy == pytest.approx(dense.sy, rel=1e-12) and columnar.syy == pytest.approx(dense.syy, rel=1e-12)
+
+
+def test_feature_names_table(spark, sf001):
+    rows = yield_models.yield_feature_names(spark, sf001).collect()
+    assert [r.position for r in rows] == list(range(len(rows)))
+    assert [r.feature for r in rows] == yield_models.feature_names(spark, sf001)
