@@ -109,71 +109,34 @@ def dedup_by_key(df: DataFrame, keys: list[str | Column], order: str) -> DataFra
 
 
 def number_within_groups(
-    df: DataFrame,
-    keys: list[str | Column],
-    order: str,
-    name: str = "row_num",
-    hot_rows: int = 1_000_000,
-    ranges: int = 64,
+    df: DataFrame, keys: list[str | Column], order: str, name: str = "row_num", width: int = 1_000_000
 ) -> DataFrame:
     """Adds ``name``: 1, 2, ... within each group of equal ``keys``, by ascending ``order``.
 
-    Ordinary groups are numbered with a window. Groups of more than
-    ``hot_rows`` rows, found with a map-side-combined count, are numbered
-    without gathering them into one task: approximate percentiles of
-    ``order`` cut each such group into up to ``ranges`` ranges, each range is
-    numbered by its own window, and the sizes of lower ranges are added. The
-    number of such groups is at most rows / ``hot_rows``.
+    ``order`` is a unique integer column, never NULL. A group is numbered in slices of
+    ``width`` consecutive ``order`` values, and the sizes of its lower slices are added.
+    So a task sorts at most ``width`` rows of a group, however large the group is.
     """
-    key_cols = _key_columns(keys)
-    keyed = df.select("*", *[c.alias(f"__g{i}") for i, c in enumerate(key_cols)])
-    gkeys = [f"__g{i}" for i in range(len(key_cols))]
-
-    def renamed(frame: DataFrame, prefix: str) -> DataFrame:
-        return frame.select(*[F.col(k).alias(k.replace("__g", prefix)) if k in gkeys else F.col(k) for k in frame.columns])
-
-    def same_key(prefix: str) -> Column:
-        return reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(k.replace("__g", prefix))) for k in gkeys])
-
-    sizes = keyed.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("__n"))
-    hot = renamed(sizes.where(F.col("__n") > hot_rows).drop("__n"), "__h")
-
-    cool = keyed.join(hot, same_key("__h"), "left_anti")
-    w = Window.partitionBy(*gkeys).orderBy(F.col(order))
-    numbered_cool = cool.withColumn(name, F.row_number().over(w))
-
-    heavy = keyed.join(hot, same_key("__h"), "left_semi")
-    # equal-width ranges of ``order`` between the group's extremes: min and max
-    # are the same on every recomputation, so a retried stage cannot move a
-    # row into another range
-    spans = renamed(heavy.groupBy(*gkeys).agg(F.min(order).alias("__lo"), F.max(order).alias("__hi")), "__c")
-    width = (F.col("__hi").cast("double") - F.col("__lo").cast("double") + F.lit(1.0)) / F.lit(ranges)
-    placed = heavy.join(spans, same_key("__c")).select(
-        *keyed.columns,
-        F.least(
-            F.floor((F.col(order).cast("double") - F.col("__lo").cast("double")) / width), F.lit(ranges - 1)
-        ).cast("int").alias("__part"),
+    # Structs compare their NULL fields as equal, so one column stands for the whole key.
+    sliced = df.withColumns({
+        "__key": F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_key_columns(keys))]),
+        "__slice": F.floor(F.col(order) / F.lit(width)),
+    })
+    sizes = sliced.groupBy("__key", "__slice").agg(F.count(F.lit(1)).alias("__size"))
+    lower = Window.partitionBy("__key").orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select("__key", "__slice", F.coalesce(F.sum("__size").over(lower), F.lit(0)).alias("__before"))
+    within = F.row_number().over(Window.partitionBy("__key", "__slice").orderBy(order))
+    return (
+        sliced.join(before, ["__key", "__slice"])
+        .withColumn(name, (F.col("__before") + within).cast("int"))
+        .select(*df.columns, name)
     )
-    totals = placed.groupBy(*gkeys, "__part").agg(F.count(F.lit(1)).alias("__part_n"))
-    lower = Window.partitionBy(*gkeys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = renamed(
-        totals.select(*gkeys, F.col("__part").alias("__o_part"), F.coalesce(F.sum("__part_n").over(lower), F.lit(0)).alias("__offset")),
-        "__o",
-    )
-    within = Window.partitionBy(*gkeys, "__part").orderBy(F.col(order))
-    numbered_heavy = placed.join(offsets, same_key("__o") & (F.col("__part") == F.col("__o_part"))).select(
-        *keyed.columns, (F.col("__offset") + F.row_number().over(within)).cast("int").alias(name)
-    )
-    return numbered_cool.unionByName(numbered_heavy).drop(*gkeys)
 
 
-def duplicate_rows(
-    df: DataFrame, keys: list[str | Column], order: str, name: str = "row_num", hot_rows: int = 1_000_000
-) -> DataFrame:
+def duplicate_rows(df: DataFrame, keys: list[str | Column], order: str, name: str = "row_num") -> DataFrame:
     """The surplus copies: rows numbered 2 or more within their key group by
     ``order``, with the 1-based ``name`` (see ``number_within_groups``)."""
-    numbered = number_within_groups(df, keys, order, name, hot_rows)
-    return numbered.where(F.col(name) > 1)
+    return number_within_groups(df, keys, order, name).where(F.col(name) > 1)
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:

@@ -35,11 +35,17 @@ def running_total(
     ``null_safe=False`` when entity and order are never NULL.
     """
     per_step = df.groupBy(*entity, order).agg(F.sum(value).alias("__step_sum"))
-    w = Window.partitionBy(*entity).orderBy(order)
-    totals = per_step.select(*entity, order, F.sum("__step_sum").over(w).alias(name))
+    totals = running_step_totals(per_step, entity, order, "__step_sum", name)
     return join_back(df, totals, [*entity, order], null_safe=null_safe)
 
 
+def running_step_totals(per_step: DataFrame, entity: list[str], order: str, value: str, name: str) -> DataFrame:
+    """(entity, order, ``name``): the running sum of ``value`` over a table with one row
+    per entity and ``order``."""
+    w = Window.partitionBy(*entity).orderBy(order)
+    return per_step.select(*entity, order, F.sum(value).over(w).alias(name))
+
+
 def partition_total(
     df: DataFrame, entity: list[str], value: str, name: str, null_safe: bool = True
 ) -> DataFrame:

@@ -30,7 +30,7 @@ from harrow.operators.panel import (
     partition_total,
     peak_rate,
     ratio_of_sums,
-    running_total,
+    running_step_totals,
 )
 from harrow.operators.versions import latest_versions
 from harrow.sources.catalog import create_or_replace_view, replace_session_table
@@ -78,17 +78,16 @@ def joined_feeds(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
 
 def rolling_vaccinated(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     """Joined feeds with ``rolling_people_vaccinated``: each location's cumulative
-    vaccinations up to and including the row's day."""
-    joined = joined_feeds(deaths, vaccinations)
-    rolled = running_total(
-        joined,
-        ["location"],
-        "report_date",
-        "vaccination_count",
-        "rolling_people_vaccinated",
-        null_safe=False,
-    )
-    return rolled.select(
+    vaccinations up to and including the row's day.
+
+    A day's joined rows hold each of its vaccination counts once per case row, so the
+    day's total comes from one small aggregation of each feed, not from the joined rows.
+    """
+    case_rows = _non_aggregate(deaths).groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("case_rows"))
+    counts = vaccinations.groupBy(*PANEL_KEYS).agg(F.sum(trimmed_bigint("new_vaccinations")).alias("day_count"))
+    per_day = panel_join(case_rows, counts, PANEL_KEYS).withColumn("day_total", F.col("case_rows") * F.col("day_count"))
+    totals = running_step_totals(per_day, ["location"], "report_date", "day_total", "rolling_people_vaccinated")
+    return panel_join(joined_feeds(deaths, vaccinations), totals, PANEL_KEYS).select(
         "continent",
         "location",
         "report_date",

@@ -56,8 +56,11 @@ def replace_session_table(
 
 
 def create_or_replace_view(spark: SparkSession, name: str, sql: str) -> None:
-    """Stores ``sql`` as the session view ``name``; each read re-runs the query."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {sql}")
+    """Stores ``sql`` in the catalog as the view ``name``; each read re-runs the query.
+
+    Other sessions see the view too, and with a persistent catalog it outlives this one.
+    """
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
 
 
 def rename_by_position(df: DataFrame, columns: list[str]) -> DataFrame:

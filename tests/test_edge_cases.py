@@ -197,14 +197,14 @@ def test_exact_quantiles_across_many_value_ranges(spark):
     assert [got["q25"], got["median"], got["q75"]] == pytest.approx(list(want), rel=1e-12)
 
 
-def test_numbering_of_hot_groups_matches_window(spark):
+def test_numbering_in_slices_matches_window(spark):
     from pyspark.sql import Window
 
     from harrow.operators.cleaning import number_within_groups
 
     rows = [(i, "hot" if i % 3 else None, i % 2) for i in range(1, 400)] + [(1000 + i, "cold", 0) for i in range(5)]
     df = spark.createDataFrame(rows, "id long, k string, j int")
-    got = number_within_groups(df, ["k", "j"], "id", hot_rows=20, ranges=5)
+    got = number_within_groups(df, ["k", "j"], "id", width=20)
     w = Window.partitionBy("k", "j").orderBy("id")
     want = df.withColumn("row_num", F.row_number().over(w))
     assert sorted(got.collect()) == sorted(want.collect())
