@@ -76,6 +76,13 @@ def housing_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(spark, clean_sales(_sales(spark, data_dir)), "housing_clean", source=data_dir)
 
 
+def housing_sales_current(spark: SparkSession, data_dir: str, as_of: str = "2016-12-31") -> DataFrame:
+    """The cleaned sales as they stood at the end of the day ``as_of``: later sales are
+    unknown, also as a source of missing addresses."""
+    known = F.col("sale_date") < F.date_add(F.lit(as_of).cast("date"), 1)
+    return clean_sales(_sales(spark, data_dir).where(known))
+
+
 def housing_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw sales without repeated records (lowest ``unique_id`` kept), written
     as the table ``housing_dedup``."""
