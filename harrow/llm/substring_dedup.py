@@ -193,13 +193,13 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     passages = write_table(spark, texts.mapInArrow(
         find_passages, f"{key}, start int, windows int, anchor long, content long"
     ), "passages")
-    recurring = passages.groupBy("anchor").count().where("count > 1").select("anchor")
+    # What a join over very common keys needs from the other side is stored first: so it can be split.
+    recurring = write_table(spark, passages.groupBy("anchor").count().where("count > 1").select("anchor"), "recurring_anchors")
     repeated = write_table(spark, passages.join(recurring, "anchor", "left_semi"), "recurring_passages")
 
     different = repeated.groupBy("anchor", "content").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_key", "start", "windows")).alias("home")
     )
-    # Stored first, so that the join below can split an anchor with many surroundings.
     around = write_table(spark, different.groupBy("anchor").agg(F.count(F.lit(1)).alias("around")), "anchor_surroundings")
     different = write_table(spark, different.join(around, "anchor"), "different_passages")
 
@@ -215,9 +215,10 @@ def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:
     shards = read.where("words IS NOT NULL").select("anchor", "content", "words").repartition("anchor")
     searched = shards.sortWithinPartitions("anchor", "content").mapInArrow(search_shards, "anchor long, content long, repeated long")
     single = read.where("words IS NULL").select("anchor", "content", "nth", "window")
-    twice = single.groupBy("window").count().where("count > 1").select("window")
+    twice = write_table(spark, single.groupBy("window").count().where("count > 1").select("window"), "recurring_windows")
     counted = single.join(twice, "window", "left_semi").select("anchor", "content", F.expr("shiftleft(1L, nth)").alias("repeated"))
     found = whole.union(searched).union(counted).groupBy("anchor", "content").agg(F.bit_or("repeated").alias("repeated")).where("repeated <> 0")
+    found = write_table(spark, found, "repeated_windows")
 
     marks = repeated.join(found, ["anchor", "content"]).groupBy("doc_id", "text_key").agg(
         F.collect_set(F.struct(F.col("start").cast("long"), "repeated")).alias("marks")
