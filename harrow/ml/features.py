@@ -21,10 +21,6 @@ CATEGORICAL = ["area", "item"]
 LABEL = "yield_hg_ha"
 KEY = "row_index"
 
-# A level list is embedded in every transform expression; past this many
-# levels the encoding would need a join, so fitting stops with an error.
-MAX_LEVELS = 100_000
-
 
 def modelling_rows(crop: DataFrame) -> DataFrame:
     """Rows with every feature and the label present (NaN as missing); of rows
@@ -71,11 +67,7 @@ class FittedFeatures:
         row = train.agg(
             *[F.avg(F.col(c).cast("double")).alias(f"m{i}") for i, c in enumerate(numeric)],
             *[F.stddev_pop(F.col(c).cast("double")).alias(f"s{i}") for i, c in enumerate(numeric)],
-            *[F.count_distinct(c).alias(f"k{i}") for i, c in enumerate(categorical)],
         ).first()
-        for i, c in enumerate(categorical):
-            if row[f"k{i}"] > MAX_LEVELS:
-                raise ValueError(f"{c} has {row[f'k{i}']} levels, more than {MAX_LEVELS}")
         stats = tuple(
             (c, float(row[f"m{i}"]), float(row[f"s{i}"]) if row[f"s{i}"] else 1.0)
             for i, c in enumerate(numeric)

@@ -142,6 +142,10 @@ def training_moments(p: Prepared):
     return encoded_moments(p.train, list(SCALED_NAMES.values()), list(p.encoding.categorical), "label")
 
 
+def _linear_predictions(p: Prepared, model: LinearModel) -> DataFrame:
+    return model.predict(p.test, list(SCALED_NAMES.values()), list(p.encoding.categorical)).select("label", "prediction")
+
+
 def _linear(p: Prepared, name: str) -> LinearModel:
     return LINEAR_FITS[name](training_moments(p))
 
@@ -168,7 +172,7 @@ def yield_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE and R-squared of least squares on the held-out rows."""
     p = _prepared(spark, data_dir)
     model = _linear(p, "Linear Regression")
-    scored = p.with_features(p.test).select("label", model.predict("features").alias("prediction"))
+    scored = _linear_predictions(p, model)
     return regression_metrics(scored, "label", "prediction").select(
         F.lit("Linear Regression").alias("model"), "test_rows", "mae", "r2"
     )
@@ -220,8 +224,7 @@ def yield_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     m = training_moments(p)
     scored = []
     for name, fit in LINEAR_FITS.items():
-        model = fit(m)
-        scored.append(p.with_features(p.test).select(F.lit(name).alias("model"), "label", model.predict("features").alias("prediction")))
+        scored.append(_linear_predictions(p, fit(m)).select(F.lit(name).alias("model"), "label", "prediction"))
     _, tree_scored = _tree_predictions(p)
     scored.append(tree_scored.select(F.lit("Decision Tree").alias("model"), "label", "prediction"))
     knn = _knn(p, exact=True)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harrow.ml.features import FittedFeatures
-from harrow.ml.linear import lasso, least_squares, moments, ridge
+from harrow.ml.linear import encoded_moments, lasso, least_squares, ridge
 from harrow.plans import yield_models
 
 
@@ -156,15 +156,41 @@ def test_feature_matrix_carries_feature_names(spark, sf001, prepared):
     assert len(names) == len(df.first()["features"])
 
 
-def test_column_moments_equal_dense_moments(prepared):
-    dense = moments(prepared.with_features(prepared.train))
-    columnar = yield_models.training_moments(prepared)
-    assert columnar.n == dense.n
-    scale = np.abs(dense.xtx).max()
-    assert np.allclose(columnar.xtx, dense.xtx, rtol=1e-9, atol=1e-9 * scale)
-    assert np.allclose(columnar.xty, dense.xty, rtol=1e-9, atol=1e-9 * np.abs(dense.xty).max())
-    assert np.allclose(columnar.sx, dense.sx, rtol=1e-9, atol=1e-9)
-    assert columnar.sy == pytest.approx(dense.sy, rel=1e-12) and columnar.syy == pytest.approx(dense.syy, rel=1e-12)
+def test_column_sums_equal_those_of_the_vectors(prepared, arrays):
+    (_, x, y), _ = arrays
+    m = yield_models.training_moments(prepared)
+    z, levels, y = np.column_stack([np.ones(len(y)), x[:, m.narrow]]), x[:, m.wide], y - y.mean()
+    for got, want in [
+        (m.zz, z.T @ z), (m.zy, z.T @ y), (m.sums, levels.T @ z), (m.label, levels.T @ y), (np.diag(m.count), levels.T @ levels)
+    ]:
+        assert np.allclose(got, want, rtol=1e-9, atol=1e-9 * np.abs(want).max())
+
+
+def test_linear_predictions_and_names(spark, prepared, arrays):
+    _, (_, x, y) = arrays
+    model = yield_models._linear(prepared, "Ridge")
+    got = sorted((r.label, r.prediction) for r in yield_models._linear_predictions(prepared, model).collect())
+    assert np.allclose(got, sorted(zip(y, x @ model.coefficients + model.intercept)))
+    named = {r.feature: r.coefficient for r in model.table(spark, prepared.encoding.names()).collect()}
+    area = prepared.encoding.categorical[0][1][-1]
+    column = x.shape[1] - len(prepared.encoding.categorical[1][1])
+    assert named[f"area={area}"] == model.coefficients[column]
+
+
+def test_linear_fits_with_thousands_of_areas(spark):
+    areas, kinds = 6000, 3
+    rows = spark.range(areas * kinds * 2).selectExpr(
+        "format_string('a%05d', id % 6000) AS area", "format_string('k%d', (id DIV 6000) % 3) AS kind",
+        "sin(id) AS x", "100 * sin(id) + (id % 6000) % 7 * 50000 + (id DIV 6000) % 3 * 10 + cos(id * 3) AS label",
+    )
+    levels = [("area", tuple(f"a{i:05d}" for i in range(areas))), ("kind", tuple(f"k{i}" for i in range(kinds)))]
+    m = encoded_moments(rows, ["x"], levels)
+    for fit in (least_squares, ridge, lambda m: lasso(m, 1.0)):
+        model = fit(m)
+        assert len(model.coefficients) == 1 + areas - 1 + kinds - 1 and np.isfinite(model.coefficients).all()
+    model = least_squares(m)
+    error = model.predict(rows, ["x"], levels).selectExpr("avg(abs(label - prediction)) AS e").first().e
+    assert error < 1 and abs(model.coefficients[0] - 100) < 0.1
 
 
 def test_feature_names_table(spark, sf001):
