@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harrow.ml.features import FittedFeatures
+from harrow.ml.knn import knn_predict
 from harrow.ml.linear import encoded_moments, lasso, least_squares, ridge
 from harrow.plans import yield_models
 
@@ -80,6 +81,21 @@ def test_knn_matches_brute_force(spark, prepared, arrays):
         assert got[key] == pytest.approx(train_y[order].mean(), rel=1e-9)
 
 
+@pytest.mark.parametrize("rows", [0, 3, 60])
+def test_knn_of_small_blocks_matches_brute_force(spark, rows):
+    rng = np.random.default_rng(rows)
+    points = [(i, float(x), f"b{b}", float(i)) for i, (x, b) in enumerate(zip(rng.normal(scale=2, size=rows), rng.integers(0, 25, rows)))]
+    asked = [(i, float(x), f"b{i % 25}") for i, x in enumerate(rng.normal(scale=3, size=30))]
+    train = spark.createDataFrame(points, "row_index long, x double, block string, label double")
+    query = spark.createDataFrame(asked, "row_index long, x double, block string")
+    got = {r.row_index: r.prediction for r in knn_predict(train, query, ["x"], ["block"], {"block": "b0"}).collect()}
+    assert len(got) == len(asked)
+    for key, x, block in asked:
+        apart = lambda b: 0 if b == block else 1 if "b0" in (b, block) else 2
+        nearest = sorted(((x - t) ** 2 + apart(b), i, y) for i, t, b, y in points)[:5]
+        assert got[key] == (pytest.approx(np.mean([n[2] for n in nearest])) if nearest else None)
+
+
 def test_knn_approx_within_allowance(spark, prepared):
     exact = {r["row_index"]: r for r in yield_models._knn(prepared, exact=True).collect()}
     approx = {r["row_index"]: r for r in yield_models._knn(prepared, exact=False).collect()}
