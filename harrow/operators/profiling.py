@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from harrow.functions import nan_to_null
+from harrow.sources.storage import checkpointed
 
 
 def _is_float(df: DataFrame, c: str) -> bool:
@@ -181,16 +182,16 @@ def exact_quantiles(df: DataFrame, columns: list[str], ranges: int = 256) -> Dat
     condition. Only per-range totals and cut points, bounded by
     ``ranges`` per column, are broadcast.
     """
-    counts = _long_values(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("m"))
+    counts = checkpointed(_long_values(df, columns).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("m")))
     # approximate cut points can differ between recomputations, so they are
     # materialised once and every later stage reads the same copy
-    cuts = counts.groupBy("column_name").agg(
+    cuts = checkpointed(counts.groupBy("column_name").agg(
         F.percentile_approx("v", [i / ranges for i in range(1, ranges)], 4 * ranges).alias("cuts")
-    ).checkpoint(eager=True)
+    ))
     placed = counts.join(F.broadcast(cuts), "column_name").select(
         "column_name", "v", "m", F.size(F.filter("cuts", lambda c: c < F.col("v"))).alias("part")
     )
-    part_totals = placed.groupBy("column_name", "part").agg(F.sum("m").alias("part_m"))
+    part_totals = checkpointed(placed.groupBy("column_name", "part").agg(F.sum("m").alias("part_m")))
     before = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = part_totals.select(
         "column_name", "part", F.coalesce(F.sum("part_m").over(before), F.lit(0)).alias("offset")
