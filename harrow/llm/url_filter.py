@@ -4,6 +4,8 @@ A rule allows or blocks a host with its subdomains below a path prefix; the long
 rule that fits decides. URLs decided by a rule are also the labelled examples from
 which boosted trees learn lexical features (lengths, depth, digit ratio, entropy,
 parameter counts, suffix statistics); the trees judge the URLs that no rule fits.
+Suffix statistics count all labelled URLs. The trees see a bounded number of each class,
+weighted to the classes' true sizes, so verdicts do not drift as a table grows.
 
 Defined cases: a NULL URL or one without ``://`` has an empty host and path and is
 judged by the trees like any other; repeated rows are judged alike; if the rules
@@ -106,30 +108,39 @@ def judged_urls(
         "page_id", "url", "host", "path", F.col("fit.rule").alias("rule"), F.col("fit.verdict").alias("by_rule")
     )
     features = lexical_features(ruled)
-    labelled = balanced_sample(features.where("by_rule IS NOT NULL"), "url", "by_rule", examples_per_class)
-    labelled = write_table(spark, labelled, "url_examples")
-    classes = [r[0] for r in labelled.select("by_rule").distinct().collect()]
-    if len(classes) < 2:
-        only = F.lit(classes[0] if classes else "allow")
+    decided = features.where("by_rule IS NOT NULL")
+    labelled = write_table(spark, balanced_sample(decided, "page_id", "by_rule", examples_per_class), "url_examples")
+    examples = {r["by_rule"]: r["count"] for r in labelled.groupBy("by_rule").count().collect()}
+    if len(examples) < 2:
+        only = F.lit(next(iter(examples), "allow"))
         score = (only == "block").cast("double")
         return ruled.select(
             "page_id", "url", "host", "path", "rule", F.coalesce("by_rule", only).alias("verdict"),
             F.when(F.col("rule").isNull(), score).alias("block_score"),
         )
     blocked = (F.col("by_rule") == "block").cast("double")
-    # How often each host suffix was blocked among the examples, drawn towards one half.
-    suffixes = write_table(spark, labelled.groupBy("suffix").agg(
-        ((F.sum(blocked) + 1) / (F.count(F.lit(1)) + 2)).alias("suffix_blocked"),
-        F.log1p(F.count(F.lit(1))).alias("suffix_seen"),
-    ), "url_suffixes")
+    counts = write_table(
+        spark, decided.groupBy("suffix").agg(F.sum(blocked).alias("blocked"), F.count(F.lit(1)).alias("seen")), "url_suffixes"
+    )
+    all_blocked, all_seen = counts.agg(F.sum("blocked"), F.sum("seen")).first()
+    # How often each host suffix was blocked, drawn towards one half, and its share of the URLs.
+    suffixes = counts.select(
+        "suffix", ((F.col("blocked") + 1) / (F.col("seen") + 2)).alias("suffix_blocked"),
+        (F.col("seen") / all_seen).alias("suffix_seen"),
+    )
+    # Each example stands for as many URLs as its class has for one example.
+    stands_for = F.when(F.col("by_rule") == "block", all_blocked / examples["block"]).otherwise(
+        (all_seen - all_blocked) / examples["allow"]
+    )
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
     def vectors(rows: DataFrame) -> DataFrame:
         return assembler.transform(rows.join(suffixes, "suffix", "left").fillna({"suffix_blocked": 0.5, "suffix_seen": 0.0}))
 
     trees = GBTClassifier(
-        featuresCol="features", labelCol="blocked", maxIter=rounds, maxDepth=4, stepSize=0.3, seed=7, maxBins=32
-    ).fit(vectors(labelled).withColumn("blocked", blocked))
+        featuresCol="features", labelCol="blocked", weightCol="stands_for", maxIter=rounds, maxDepth=4, stepSize=0.3,
+        seed=7, maxBins=32,
+    ).fit(vectors(labelled).withColumns({"blocked": blocked, "stands_for": stands_for}))
     judged = trees.transform(vectors(features))
     score = F.when(F.col("rule").isNull(), vector_to_array("probability")[1])
     verdict = F.coalesce("by_rule", F.when(F.col("prediction") > 0.5, "block").otherwise("allow"))

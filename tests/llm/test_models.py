@@ -97,3 +97,15 @@ def test_urls_without_a_rule_follow_the_trees(spark):
     assert len(got) == 403 and {r.verdict for r in got.values()} == {"allow", "block"}
     assert url_filter.judged_urls(spark, pages.where("url IS NULL")).first().verdict == "allow"
     assert url_filter.judged_urls(spark, pages.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("examples_per_class", [10_000, 100])
+def test_url_verdicts_do_not_depend_on_the_number_of_examples(spark, examples_per_class):
+    rules = (("block", "com/b"), ("allow", "com/a"), ("allow", "org/a"))
+    # Only the suffix tells these pages apart: 3 in 10 of com are blocked, none of org.
+    paths = ["com/b"] * 300 + ["com/a"] * 700 + ["org/a"] * 1000 + ["com/c", "org/c"]
+    urls = [f"http://site{1000 + i}.{path}" for i, path in enumerate(paths)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r for r in url_filter.judged_urls(spark, pages, rules, examples_per_class).collect()}
+    assert (got[2000].verdict, got[2001].verdict) == ("allow", "allow")
+    assert got[2001].block_score < 0.2 < got[2000].block_score < 0.45
