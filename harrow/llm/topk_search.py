@@ -30,8 +30,8 @@ SCALE = 1024
 QUERIES_PER_BLOCK = 1024
 VECTORS_PER_BLOCK = 8192
 QUERIES_AT_ONCE = 128
-#: Shares of the lists that are read before the bounds are compared again.
-DEPTHS = (1 / 16, 1 / 8, 1 / 4, 1 / 2)
+#: Share of the lists that is read before the bounds are first compared.
+FIRST_DEPTH = 1 / 16
 
 
 def integer_vectors(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
@@ -68,26 +68,33 @@ class SortedLists:
         upper = up @ np.where(top, self.vectors, values[n - read]).T + down @ np.where(bottom, self.vectors, values[read - 1]).T
         return lower, upper
 
-    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids and scores of the k best vectors of each query, but for its own id."""
+    def rivals(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
+        """For each query the few rows that can be among its k best, by reading on until the bounds tell."""
         n, still = len(self.ids), np.arange(len(queries))
-        left: list[np.ndarray | slice] = [slice(None)] * len(queries)
+        left = [np.arange(n)] * len(queries)
+        few = max(4 * k, n // 64)
         own = np.searchsorted(self.ids, [query_ids, query_ids + 1])
-        for read in (int(n * depth) for depth in DEPTHS):
-            if read < 4 * k or not len(still):
-                continue
+        read = max(4 * k, int(n * FIRST_DEPTH))
+        while n > few and len(still):
             lower, upper = self.bounds(queries[still], read)
             for row, q in enumerate(still):
                 lower[row, own[0][q] : own[1][q]] = upper[row, own[0][q] : own[1][q]] = -np.inf
             least = np.partition(lower, n - k, axis=1)[:, n - k, None]
             rivals = upper >= least
             # Whatever is no rival cannot qualify; few rivals are cheaper to resolve than to read on.
-            done = rivals.sum(axis=1) <= max(4 * k, n // 64)
+            # Lists read to the end leave only rows whose scores are among the k best, or equal to the last.
+            done = (rivals.sum(axis=1) <= few) | (read == n)
             for row in np.flatnonzero(done):
                 left[still[row]] = np.flatnonzero(rivals[row])
             still = still[~done]
+            # Twice as deep at first, then half of what is unread.
+            read += min(read, -(-(n - read) // 2))
+        return left
+
+    def best(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the k best vectors of each query, but for its own id."""
         found = []
-        for q, rows in enumerate(left):
+        for q, rows in enumerate(self.rivals(query_ids, queries, k)):
             ids, scores = self.ids[rows], self.vectors[rows] @ queries[q]
             others = ids != query_ids[q]
             ids, scores = ids[others], scores[others]

@@ -34,6 +34,18 @@ def test_top_k(spark):
     assert topk_search.top_k(vectors.where("vec_id IN (1, 2, 3)"), "vec_id = 1").count() == 2
 
 
+def test_bounds_leave_few_vectors_to_score():
+    random = np.random.default_rng(2)
+    vectors = np.floor(1024 * random.normal(0, 0.125, (2000, 64)))
+    lists, asked = topk_search.SortedLists(np.arange(2000), vectors), np.arange(0, 2000, 100)
+    for q, rows in zip(asked, lists.rivals(asked, vectors[asked], 10)):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        assert len(rows) <= 40 and set(np.argsort(-scores)[:10]) <= set(rows)
+    alike = topk_search.SortedLists(np.arange(300), np.ones((300, 4)))
+    assert alike.best(np.array([3]), np.ones((1, 4)), 5)[0][0].tolist() == [0, 1, 2, 4, 5]
+
+
 def test_mix(spark):
     rows = [(i, prose(i, 20 + i % 50), None, s) for i in range(900) for s in [("a", "b", "b", "c", None, "b")[i % 6]]] + [(1000, "", None, "d")]
     docs = documents(spark, rows)
