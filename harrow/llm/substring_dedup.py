@@ -1,8 +1,9 @@
 """Removing passages that repeat across, or within, documents.
 
 Every word covered by a window of ``WINDOW`` consecutive words that also starts
-anywhere else in the table is removed. Matches are found by FM-indexes, one per
-shard of passages, with backward search over wavelet trees.
+anywhere else in the table is removed. Passages that recur whole, and windows of very
+common ones, are found by counting; all other matches by FM-indexes, one per shard of
+passages, with backward search over wavelet trees.
 
 Comparing every document with every shard would grow with the square of the table,
 so shards are made by content. Each window has an anchor, the run of ``ANCHOR`` words
