@@ -64,7 +64,7 @@ def vaccination_coverage_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return run_coverage_stream(spark, data_dir, root)
 
 
-CHANGE_SCHEMA = "report_date date, total_cases double, total_deaths double"
+TOTALS_SCHEMA = "report_date date, total_cases double, total_deaths double"
 
 
 def run_daily_numbers_stream(
@@ -74,8 +74,8 @@ def run_daily_numbers_stream(
 
     There is no watermark: a report of any age still updates its date. The
     state holds one row per calendar date. Each micro-batch emits the dates it
-    changed, which are logged; the result is the latest logged entry of every
-    date.
+    changed, which replace their earlier totals in the stored table, so reading the
+    result opens one version of it however long the stream has run.
     """
     deaths = stream_table(spark, data_dir, "covid_deaths", max_files_per_trigger)
     sums = (
@@ -83,12 +83,12 @@ def run_daily_numbers_stream(
         .groupBy("report_date")
         .agg(F.sum("new_cases").alias("total_cases"), F.sum("new_deaths").alias("total_deaths"))
     )
-    changes = BatchLog(spark, f"{root}/changes", spark.createDataFrame([], CHANGE_SCHEMA).schema, "report_date", 1)
+    totals = VersionedBuckets(spark, f"{root}/totals", spark.createDataFrame([], TOTALS_SCHEMA).schema, "report_date", 1)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        changes.append(batch_id, batch)
-        batch.unpersist()
+        both = totals.read().withColumn("changed", F.lit(False)).unionByName(batch.withColumn("changed", F.lit(True)))
+        latest = both.groupBy("report_date").agg(F.max_by(F.struct("total_cases", "total_deaths"), "changed").alias("s"))
+        totals.replace(batch_id, latest.select("report_date", "s.total_cases", "s.total_deaths"), [0])
 
     query = (
         sums.writeStream.outputMode("update")
@@ -98,12 +98,7 @@ def run_daily_numbers_stream(
         .start()
     )
     query.awaitTermination()
-    logged = changes.read(with_batch_id=True)
-    latest = logged.groupBy("report_date").agg(
-        F.max_by(F.struct("total_cases", "total_deaths"), "batch_id").alias("s")
-    )
-    current = latest.select("report_date", "s.total_cases", "s.total_deaths")
-    return current.withColumn(
+    return totals.read().withColumn(
         "death_percentage", guarded_percentage(F.col("total_deaths"), F.col("total_cases"))
     ).orderBy("report_date")
 

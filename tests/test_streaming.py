@@ -92,6 +92,12 @@ def test_daily_numbers_stream_with_restart_matches_batch(spark, split_dir, scrat
     assert _rows(streamed) == _rows(covid.global_daily_numbers(spark, data))
 
 
+def test_daily_numbers_are_read_from_one_stored_version(spark, split_dir, scratch_dir):
+    data, _ = split_dir
+    streamed = run_daily_numbers_stream(spark, data, f"{scratch_dir}/daily", max_files_per_trigger=1)
+    assert len({os.path.dirname(f) for f in streamed.inputFiles()}) == 1
+
+
 def test_upsert_in_batches_matches_latest_versions(spark, split_dir, scratch_dir):
     data, parts = split_dir
     held = _hide(parts["covid_deaths"][3:])
