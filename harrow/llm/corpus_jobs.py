@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harrow.llm import (
-    exact_dedup, language_id, packing, quality, simhash, source_mixing, substring_dedup, topk_search, toxicity,
-    url_filter,
+    exact_dedup, language_id, packing, phrases, quality, sharding, simhash, source_mixing, substring_dedup, topk_search,
+    toxicity, url_filter, whitening,
 )
 from harrow.sources.tables import read_table
 
@@ -92,3 +92,31 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     grades = quality.graded_texts(docs, labelled_documents(spark, data_dir))
     return grades.selectExpr("*", f"above_lowest >= {quality.LEAST_CHANCE} AS kept")
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of each document and its place there; shards have nearly equal bytes."""
+    placed = sharding.placed_rows(spark, sharding.sized_documents(read_table(spark, data_dir, "documents")))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's whitened components, one a row, with the exact deviation of its vector."""
+    rows, fitted = whitening.whitened_vectors(spark, read_table(spark, data_dir, "embeddings"))
+    n, explained, error = (fitted.count, fitted.explained, fitted.identity_error) if fitted else (0, [], 0.0)
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(n).cast("long").alias("n"),
+        F.col("deviation").cast("long").alias("deviation"),
+        "whitened",
+        F.get(F.array(*[F.lit(x) for x in explained]).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each lang whose words most surely belong together."""
+    return phrases.collocations(spark, read_table(spark, data_dir, "documents"))
