@@ -9,8 +9,6 @@ holds a large share of all rows never has to be gathered into one task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -147,8 +145,3 @@ def dedup_rows(df: DataFrame) -> DataFrame:
 def label_counts(df: DataFrame, column: str, name: str) -> DataFrame:
     """``COUNT(column)`` per distinct value, lowest first; the NULL group counts 0."""
     return df.groupBy(column).agg(F.count(column).alias(name)).orderBy(F.col(name).asc())
-
-
-def all_equal_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Join condition of NULL-safe equality on ``keys``."""
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])

@@ -99,7 +99,7 @@ def _review_extractor(carried: list[str]):
     return extract
 
 
-def review_fields(pages: DataFrame, keep_url: bool = False) -> DataFrame:
+def review_fields(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per review article of each stored page.
 
     Columns: page_id, article_position, business (the URL path segment after
@@ -107,12 +107,15 @@ def review_fields(pages: DataFrame, keep_url: bool = False) -> DataFrame:
     name, review_title, review_date_original (text after the last ': ' of the
     date paragraph), review_rating (``alt`` of the star image), total_reviews,
     review_text, and missing_fields: the absent required fields, ascending.
-    ``keep_url`` also keeps the page URL.
+    ``keep`` names columns of the page to keep, such as its URL.
     """
-    carried = ["page_id", "url"]
-    src = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", "html")
+    more = [c for c in keep if c != "url"]
+    carried = ["page_id", "url", *more]
+    src = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", *more, "html")
     schema = (
-        "page_id bigint, url string, article_position int, "
+        "page_id bigint, url string, "
+        + "".join(f"{c} {pages.schema[c].dataType.simpleString()}, " for c in more)
+        + "article_position int, "
         + ", ".join(f"{c} string" for c in REVIEW_FIELD_COLUMNS)
     )
     extracted = src.mapInPandas(_review_extractor(carried), schema)
@@ -127,7 +130,7 @@ def review_fields(pages: DataFrame, keep_url: bool = False) -> DataFrame:
         "review_rating",
         "total_reviews",
         "review_text",
-        *(["url"] if keep_url else []),
+        *keep,
     )
     missing = F.array_compact(
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_REVIEW_FIELDS])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from harrow.functions import nth_token, standardize_date
 from harrow.operators.extract import html_records, review_fields as extract_review_fields
+from harrow.operators.keys import join_back
 from harrow.sources.csv import csv_read, csv_write
 from harrow.sources.pages import page_range_scan
 from harrow.sources.sinks import table_location, write_table
@@ -87,7 +88,7 @@ def export_reviews(
     Returns (complete reviews as written, quarantined records).
     """
     staged = fresh_dir(spark, "review_extracted")
-    extracted = write_table(spark, extract_review_fields(pages, keep_url=True), "review_extracted", path=staged)
+    extracted = write_table(spark, extract_review_fields(pages, keep=("url",)), "review_extracted", path=staged)
     complete = extracted.where(F.size("missing_fields") == 0).select(*REVIEW_COLUMNS)
     csv_write(complete.select(*[F.col(c).alias(h) for h, c in CSV_HEADER]), csv_path)
     quarantine = write_table(
@@ -154,6 +155,60 @@ def review_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_counts(complete)
 
 
+#: What makes two sightings the same review.
+REVIEW_KEY = ["business", "name", "review_title", "review_date_original", "review_rating", "review_text"]
+#: What a merged review takes from its latest sighting.
+LATEST = ["total_reviews", "page_number", "page_id", "article_position"]
+
+
+def sightings(pages: DataFrame) -> DataFrame:
+    """Every complete review of every page as a merged review that was seen once."""
+    complete = extract_review_fields(pages, keep=("fetched_at",)).where(F.size("missing_fields") == 0)
+    return complete.select(
+        *REVIEW_KEY, *LATEST, F.col("fetched_at").alias("first_seen"), F.col("fetched_at").alias("last_seen"),
+        F.lit(1).cast("long").alias("sightings"),
+    )
+
+
+def merged_reviews(seen: DataFrame) -> DataFrame:
+    """One row for each review from rows that may have several, each for some of its sightings.
+
+    The latest sighting is that of the page fetched last, then with the greatest page_id,
+    then the one highest on its page. Merging merged rows again gives the same result.
+    """
+    order = F.struct("last_seen", "page_id", -F.col("article_position"))
+    return seen.groupBy(*REVIEW_KEY).agg(
+        F.max_by(F.struct(*LATEST), order).alias("latest"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"), F.sum("sightings").alias("sightings"),
+    ).select(*REVIEW_KEY, "latest.*", "first_seen", "last_seen", "sightings")
+
+
+def term_ratings(reviews: DataFrame) -> DataFrame:
+    """Mean stars of each business's reviews with and without each term.
+
+    A term is a run of letters and their marks, in any letter case. Both means come from
+    sums over the business's terms and over all its reviews, so no review is compared with
+    a term that it lacks.
+    """
+    words = lambda column: F.regexp_extract_all(F.coalesce(F.col(column), F.lit("")), F.lit(r"\p{L}[\p{L}\p{M}]*"), F.lit(0))
+    terms = F.array_distinct(F.transform(F.concat(words("review_title"), words("review_text")), F.lower))
+    starred = reviews.select("business", nth_token("review_rating", 2).try_cast("int").alias("stars"), terms.alias("terms"))
+    starred = starred.where("stars IS NOT NULL")
+    every = starred.groupBy("business").agg(F.count(F.lit(1)).alias("all_reviews"), F.sum("stars").alias("all_stars"))
+    with_term = starred.select("business", "stars", F.explode("terms").alias("term")).groupBy("business", "term").agg(
+        F.count(F.lit(1)).alias("review_count"), F.sum("stars").alias("term_stars")
+    )
+    return join_back(with_term, every, ["business"]).select(
+        "business", "term", "review_count", (F.col("term_stars") / F.col("review_count")).alias("avg_rating"),
+        F.try_divide(F.col("all_stars") - F.col("term_stars"), F.col("all_reviews") - F.col("review_count")).alias("other_avg_rating"),
+    )
+
+
+def review_term_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which words go with good and bad ratings of each business; a review seen on several pages counts once."""
+    return term_ratings(merged_reviews(sightings(_pages(spark, data_dir))))
+
+
 # date-of-experience text as the pages print it, e.g. "March 03, 2023"
 EXPERIENCE_DATE_FORMATS = ["MMMM dd, yyyy", "MMMM d, yyyy"]
 

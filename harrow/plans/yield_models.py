@@ -63,7 +63,12 @@ class Prepared:
 
 def prepare(crop: DataFrame) -> Prepared:
     """Split, fit the encoding on training rows and scale every modelling row."""
-    rows = checkpointed(split_rows(crop))
+    return prepare_split(split_rows(crop))
+
+
+def prepare_split(rows: DataFrame) -> Prepared:
+    """Fits the encoding on the rows whose ``is_test`` is false and scales all rows."""
+    rows = checkpointed(rows)
     encoding = FittedFeatures.fit(rows.where(~F.col("is_test")))
     scaled = rows.select(
         KEY,
@@ -218,9 +223,11 @@ def yield_knn_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _knn(_prepared(spark, data_dir), exact=False)
 
 
-def yield_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five regressors fitted on one split, ranked by held-out R-squared."""
-    p = _prepared(spark, data_dir)
+MODELS = [*LINEAR_FITS, "Decision Tree", "KNN"]
+
+
+def model_scores(p: Prepared) -> DataFrame:
+    """(model, test_rows, mae, r2) of all five regressors, fitted on the training rows."""
     m = training_moments(p)
     scored = []
     for name, fit in LINEAR_FITS.items():
@@ -232,9 +239,12 @@ def yield_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     union = scored[0]
     for s in scored[1:]:
         union = union.unionByName(s)
-    return regression_metrics(union, "label", "prediction", ["model"]).select("model", "mae", "r2").orderBy(
-        F.col("r2").desc_nulls_last()
-    )
+    return regression_metrics(union, "label", "prediction", ["model"])
+
+
+def yield_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five regressors fitted on one split, ranked by held-out R-squared."""
+    return model_scores(_prepared(spark, data_dir)).select("model", "mae", "r2").orderBy(F.col("r2").desc_nulls_last())
 
 
 def yield_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """All columns of table ``name``; unused columns are pruned by the optimizer."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def register_tables(spark: SparkSession, data_dir: str, names: list[str]) -> None:
-    """Expose tables as session views under their own names, for ``spark.sql``."""
-    for name in names:
-        read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -1,52 +1,27 @@
-"""Stream sources over table folders, and append-only state for streaming jobs.
-
-Nothing here deletes or replaces files. Micro-batch state is kept in two
-append-only forms, each made safe against replays by commit records:
-
-``BatchLog``: the raw rows of every micro-batch, written under
-``batch_id=<n>/attempt=<a>/bucket=<b>``. A commit record is written after
-the rows; a batch replayed after a failure writes a new attempt, and readers
-take one committed attempt per batch, so no row is counted twice.
-
-``VersionedBuckets``: a result table in hash buckets of its key. A commit
-replaces the buckets it lists by writing a new version of them; readers take,
-for each bucket, the newest committed version. Commit records say which
-buckets got rows, so readers open exactly the folders they need.
-
-Bucket-wise recomputation keeps a result current when a new row can change
-earlier results of its key (a late report changes later running totals; a
-new sale can donate an address to its parcel): each batch recomputes only
-the buckets it touched, from all logged rows of those buckets, with the batch
-operators, so streamed and batch results agree by construction. Old versions
-stay on disk until an operator removes them; ``stale_versions`` lists them.
+"""Stream sources over table folders, and tables that streams upsert.
+
+Nothing here deletes or replaces files. A stream's own progress and sums are kept by
+Spark, in its checkpoint folder and state store. What a batch changes in a result is
+appended to a ``KeyedTable``, whose readers take the newest row of each key.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from harrow.sources.storage import job_dir
 from harrow.sources.tables import table_path
 
 #: Part of every progress folder's name; raised when saved progress can no longer be resumed.
-STATE_FORMAT = 2
+STATE_FORMAT = 3
 
 INPUT_SCHEMA = "path string, modificationTime timestamp, length long, generation int"
 
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("bucket", IntegerType()),
-        StructField("has_rows", BooleanType()),
-        StructField("batch_id", LongType()),
-        StructField("attempt", StringType()),
-    ]
-)
-
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Table ``name`` as a file stream (a single file or a folder of part files)."""
@@ -59,6 +34,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
+def stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The appended table at ``path``, created without rows if it is not there."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def stream_root(spark: SparkSession, job: str, source: str, tables: list[str]) -> str:
     """A stable folder for one job over some tables of a data folder: reruns resume from it.
 
@@ -70,141 +51,57 @@ def stream_root(spark: SparkSession, job: str, source: str, tables: list[str]) -
     base = f"{job_dir(spark, job)}/{tag}"
     paths = [table_path(source, name) for name in tables]
     files = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
-    seen, generation = _read_or_none(spark, spark.createDataFrame([], INPUT_SCHEMA).schema, f"{base}/inputs"), 0
-    if seen is not None:
-        generation = seen.agg(F.max("generation")).first()[0]
-        lost = seen.where(F.col("generation") == generation).join(files, files.columns, "left_anti")
-        generation += int(not lost.isEmpty())
+    seen = stored(spark, f"{base}/inputs", INPUT_SCHEMA)
+    generation = seen.agg(F.max("generation")).first()[0] or 0
+    lost = seen.where(F.col("generation") == generation).join(files, files.columns, "left_anti")
+    generation += int(not lost.isEmpty())
     files.withColumn("generation", F.lit(generation)).coalesce(1).write.mode("append").parquet(f"{base}/inputs")
     return f"{base}/generation-{generation}"
 
 
-def bucket_of(key: str | list[str], buckets: int) -> Column:
-    """Bucket number of a key (one or more columns): a stable hash, modulo ``buckets``."""
-    keys = [key] if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _read_or_none(spark: SparkSession, schema: StructType, path: str, base: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema)
-        if base:
-            reader = reader.option("basePath", base)
-        df = reader.parquet(path)
-        df.schema
-        return df
-    except Exception as exc:
-        text = str(exc)
-        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
-            return None
-        raise
-
-
-class _Committed:
-    """Shared layout: data/batch_id=<n>/attempt=<a>/bucket=<b> and commits/..."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str | list[str], buckets: int):
-        self.spark, self.path, self.schema, self.key, self.buckets = spark, path.rstrip("/"), schema, key, buckets
-
-    def _write(self, batch_id: int, df: DataFrame, buckets: list[int]) -> None:
-        attempt = uuid.uuid4().hex[:12]
-        folder = f"batch_id={batch_id}/attempt={attempt}"
-        target = f"{self.path}/data/{folder}"
-        (
-            df.select(*self.schema.fieldNames())
-            .withColumn("bucket", bucket_of(self.key, self.buckets))
-            .write.mode("errorifexists")
-            .partitionBy("bucket")
-            .parquet(target)
-        )
-        # which buckets got files, from the file listing alone (no data scan)
-        layout = StructType([*self.schema.fields]).add("bucket", IntegerType())
-        files = self.spark.read.schema(layout).parquet(target).inputFiles()
-        filled = {int(part.split("=", 1)[1]) for f in files for part in f.split("/") if part.startswith("bucket=")}
-        commit = self.spark.createDataFrame([(int(b), int(b) in filled) for b in buckets], "bucket int, has_rows boolean")
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.path}/commits/{folder}")
-
-    def commits(self) -> DataFrame | None:
-        """One committed attempt per batch: (bucket, batch_id, attempt) rows."""
-        rows = _read_or_none(self.spark, COMMIT_SCHEMA, f"{self.path}/commits", f"{self.path}/commits")
-        if rows is None:
-            return None
-        first = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-        return rows.join(first, ["batch_id", "attempt"], "left_semi")
-
-    def _empty(self) -> DataFrame:
-        return self.spark.createDataFrame([], self.schema)
-
-
-class BatchLog(_Committed):
-    """Append-only log of micro-batch rows, readable bucket by bucket."""
-
-    def append(self, batch_id: int, batch: DataFrame) -> list[int]:
-        """Logs the batch's rows; returns the buckets they fall in."""
-        touched = [r["b"] for r in batch.select(bucket_of(self.key, self.buckets).alias("b")).distinct().collect()]
-        self._write(batch_id, batch, touched)
-        return touched
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """Every logged row (of the given buckets), each committed batch once.
-
-        A batch's commit record names the buckets it holds rows for, so only
-        the folders of those batches and buckets are listed and read.
-        """
-        commits = self.commits()
-        if commits is not None:
-            commits = commits.where(F.col("has_rows"))
-            if buckets is not None:
-                commits = commits.where(F.col("bucket").isin(buckets))
-        leaves = [] if commits is None else commits.select("batch_id", "attempt", "bucket").distinct().collect()
-        if not leaves:
-            return self._empty()
-        layout = StructType([*self.schema.fields]).add("batch_id", LongType()).add("attempt", StringType()).add(
-            "bucket", IntegerType()
-        )
-        paths = [f"{self.path}/data/batch_id={r['batch_id']}/attempt={r['attempt']}/bucket={r['bucket']}" for r in leaves]
-        data = self.spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*paths)
-        return data.select(*self.schema.fieldNames())
-
-
-class VersionedBuckets(_Committed):
-    """A bucketed result table; each commit replaces the buckets it lists."""
-
-    def replace(self, batch_id: int, rows: DataFrame, buckets: list[int]) -> None:
-        """Makes ``rows`` the content of ``buckets`` (rows outside them are ignored)."""
-        self._write(batch_id, rows.where(bucket_of(self.key, self.buckets).isin(buckets)), buckets)
-
-    def _latest(self) -> list[tuple[int, int, str, bool]]:
-        commits = self.commits()
-        if commits is None:
-            return []
-        newest = commits.groupBy("bucket").agg(
-            F.max_by(F.struct("batch_id", "attempt", "has_rows"), "batch_id").alias("v")
-        )
-        return [(r["bucket"], r["v"]["batch_id"], r["v"]["attempt"], r["v"]["has_rows"]) for r in newest.collect()]
-
-    def read(self, buckets: list[int] | None = None) -> DataFrame:
-        """The current rows, of all buckets or of the given ones.
-
-        Only the folder of each bucket's newest version is read; a bucket
-        whose newest version is empty contributes nothing.
-        """
-        latest = [v for v in self._latest() if (buckets is None or v[0] in buckets) and v[3]]
-        if not latest:
-            return self._empty()
-        layout = StructType([*self.schema.fields]).add("batch_id", LongType()).add("attempt", StringType()).add(
-            "bucket", IntegerType()
-        )
-        paths = [f"{self.path}/data/batch_id={b}/attempt={a}/bucket={bk}" for bk, b, a, _ in latest]
-        data = self.spark.read.schema(layout).option("basePath", f"{self.path}/data").parquet(*paths)
-        return data.select(*self.schema.fieldNames())
-
-    def stale_versions(self) -> list[str]:
-        """Folders of versions that no reader uses any more, for housekeeping."""
-        commits = self.commits()
-        rows = _read_or_none(self.spark, COMMIT_SCHEMA, f"{self.path}/commits", f"{self.path}/commits")
-        if rows is None or commits is None:
-            return []
-        live = {(b, a) for _, b, a, _ in self._latest()}
-        every = {(r["batch_id"], r["attempt"]) for r in rows.select("batch_id", "attempt").distinct().collect()}
-        return [f"{self.path}/data/batch_id={b}/attempt={a}" for b, a in sorted(every - live)]
+def run_batches(stream: DataFrame, root: str, process: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+    """Hands everything that has arrived to ``process(batch, batch_id)``, going on from saved progress."""
+    query = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(process)
+        .option("checkpointLocation", f"{root}/progress")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+class KeyedTable:
+    """A table with one row for each key, which batches upsert.
+
+    A batch appends the rows that it changes, with its number. Of all rows of a key the one
+    with the greatest ``version`` column counts, or without one, that of the latest batch.
+    Since a batch that is repeated after a stop appends equal rows under the same number,
+    repeating it changes nothing. Rows can be removed by appending them as ``removed``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], version: str | None = None):
+        self.path, self.keys, self.version = path, keys, version
+        self.columns = schema.fieldNames()
+        stamped = StructType([*schema.fields]).add("batch_id", "long").add("removed", "boolean")
+        self.rows = lambda: stored(spark, path, stamped)
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Appends changed ``rows``; they may have a column ``removed``."""
+        gone = F.col("removed") if "removed" in rows.columns else F.lit(False)
+        stamped = rows.select(*self.columns, F.lit(batch_id).cast("long").alias("batch_id"), gone.alias("removed"))
+        stamped.write.mode("append").parquet(self.path)
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows: those left by batches earlier than ``before``, and of them those
+        whose key columns are in ``only``, where given."""
+        rows = self.rows()
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        if only is not None:
+            same = F.lit(True)
+            for c in only.columns:
+                same = same & rows[c].eqNullSafe(only[c])
+            rows = rows.join(only, same, "left_semi")
+        newest = F.max_by(F.struct(*self.columns, "removed"), F.col(self.version or "batch_id"))
+        return rows.groupBy(*self.keys).agg(newest.alias("row")).where("NOT row.removed").select("row.*").drop("removed")

@@ -1,61 +1,63 @@
-"""Epidemic panel results kept current while the feeds arrive as streams."""
+"""Epidemic panel results kept current while the feeds arrive as streams.
+
+Both jobs keep their sums in Spark's state store. There is no watermark, since a report
+of any age still counts. A batch updates the sums that its rows belong to, and only those
+are written.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harrow.operators.panel import guarded_percentage
-from harrow.plans.covid import coverage
-from harrow.sources.tables import table_path
-from harrow.streaming.common import BatchLog, VersionedBuckets, stream_root, stream_table
+from harrow.functions import percent_of, trimmed_bigint
+from harrow.operators.panel import guarded_percentage, panel_join, running_step_totals
+from harrow.plans.covid import PANEL_KEYS
+from harrow.sources.sinks import write_table
+from harrow.streaming.common import KeyedTable, run_batches, stream_root, stream_table
+
+REPORT = ["is_case_row", *PANEL_KEYS, "continent", "population", "new_vaccinations"]
+
+
+def counted_coverage(reports: DataFrame) -> DataFrame:
+    """The coverage rows from the ``REPORT`` columns of both feeds and how often each occurs (``copies``).
 
-DEFAULT_BUCKETS = 64
+    A day's vaccinations count once for each of its case rows, and every case row appears
+    with every vaccination row of its day, as in a join of the feeds.
+    """
+    cases = reports.where("is_case_row").select(*PANEL_KEYS, "continent", "population", F.col("copies").alias("case_rows"))
+    given = reports.where("NOT is_case_row").select(*PANEL_KEYS, "new_vaccinations", "copies")
+    day_counts = given.groupBy(*PANEL_KEYS).agg(F.sum(trimmed_bigint("new_vaccinations") * F.col("copies")).alias("day_count"))
+    per_day = panel_join(cases.groupBy(*PANEL_KEYS).agg(F.sum("case_rows").alias("case_rows")), day_counts, PANEL_KEYS)
+    totals = running_step_totals(
+        per_day.withColumn("day_total", F.col("case_rows") * F.col("day_count")),
+        ["location"], "report_date", "day_total", "rolling_people_vaccinated",
+    )
+    rows = panel_join(panel_join(cases, given, PANEL_KEYS), totals, PANEL_KEYS)
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("case_rows") * F.col("copies")))).select(
+        "continent", "location", "report_date", "population", "new_vaccinations", "rolling_people_vaccinated",
+        percent_of("rolling_people_vaccinated", "population").alias("percent_vaccinated"),
+    )
 
 
 def run_coverage_stream(
-    spark: SparkSession, data_dir: str, root: str, buckets: int = DEFAULT_BUCKETS,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Consumes both feeds as one stream and keeps the coverage table at
-    ``root`` current; returns that table.
+    """Consumes both feeds as one stream, writes the coverage table and returns it.
 
-    A late or revised report changes the running totals of its location's
-    later days, so every micro-batch recomputes the location buckets it
-    touched from all logged rows of those buckets.
+    Equal reports are counted in Spark's state store, so a day re-sent many times is one
+    row there. A late or revised report changes its own count; the running totals of the
+    location's later days follow from the days' sums when the table is written.
     """
-    deaths = stream_table(spark, data_dir, "covid_deaths", max_files_per_trigger)
+    deaths = stream_table(spark, data_dir, "covid_deaths", max_files_per_trigger).where(F.col("continent").isNotNull())
     vaccinations = stream_table(spark, data_dir, "covid_vaccinations", max_files_per_trigger)
-    d_schema, v_schema = deaths.schema, vaccinations.schema
-    result_schema = coverage(
-        spark.read.parquet(table_path(data_dir, "covid_deaths")),
-        spark.read.parquet(table_path(data_dir, "covid_vaccinations")),
-    ).schema
-    d_log = BatchLog(spark, f"{root}/landed_deaths", d_schema, "location", buckets)
-    v_log = BatchLog(spark, f"{root}/landed_vaccinations", v_schema, "location", buckets)
-    result = VersionedBuckets(spark, f"{root}/result", result_schema, "location", buckets)
-    both = deaths.withColumn("__feed", F.lit("d")).unionByName(
-        vaccinations.withColumn("__feed", F.lit("v")), allowMissingColumns=True
-    )
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        touched = set(d_log.append(batch_id, batch.where(F.col("__feed") == "d").select(*d_schema.fieldNames())))
-        touched |= set(v_log.append(batch_id, batch.where(F.col("__feed") == "v").select(*v_schema.fieldNames())))
-        batch.unpersist()
-        if touched:
-            buckets_touched = sorted(touched)
-            fresh = coverage(d_log.read(buckets_touched), v_log.read(buckets_touched))
-            result.replace(batch_id, fresh, buckets_touched)
-
-    query = (
-        both.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{root}/progress")
-        .trigger(availableNow=True)
-        .start()
+    reports = deaths.select(F.lit(True).alias("is_case_row"), *PANEL_KEYS, "continent", "population").unionByName(
+        vaccinations.select(F.lit(False).alias("is_case_row"), *PANEL_KEYS, "new_vaccinations"), allowMissingColumns=True
     )
-    query.awaitTermination()
-    return result.read()
+    counts = reports.groupBy(*REPORT).agg(F.count(F.lit(1)).alias("copies"))
+    table = KeyedTable(spark, f"{root}/reports", counts.schema, REPORT)
+    run_batches(counts, root, lambda batch, batch_id: table.upsert(batch_id, batch), mode="update")
+    return write_table(spark, counted_coverage(table.read()), "vaccination_coverage_stream", source=data_dir)
 
 
 def vaccination_coverage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,18 +66,12 @@ def vaccination_coverage_stream(spark: SparkSession, data_dir: str) -> DataFrame
     return run_coverage_stream(spark, data_dir, root)
 
 
-TOTALS_SCHEMA = "report_date date, total_cases double, total_deaths double"
-
-
 def run_daily_numbers_stream(
     spark: SparkSession, data_dir: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Worldwide daily sums as a stateful streaming aggregation.
 
-    There is no watermark: a report of any age still updates its date. The
-    state holds one row per calendar date. Each micro-batch emits the dates it
-    changed, which replace their earlier totals in the stored table, so reading the
-    result opens one version of it however long the stream has run.
+    The state holds one row per calendar date. Each batch upserts the dates it changed.
     """
     deaths = stream_table(spark, data_dir, "covid_deaths", max_files_per_trigger)
     sums = (
@@ -83,21 +79,8 @@ def run_daily_numbers_stream(
         .groupBy("report_date")
         .agg(F.sum("new_cases").alias("total_cases"), F.sum("new_deaths").alias("total_deaths"))
     )
-    totals = VersionedBuckets(spark, f"{root}/totals", spark.createDataFrame([], TOTALS_SCHEMA).schema, "report_date", 1)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        both = totals.read().withColumn("changed", F.lit(False)).unionByName(batch.withColumn("changed", F.lit(True)))
-        latest = both.groupBy("report_date").agg(F.max_by(F.struct("total_cases", "total_deaths"), "changed").alias("s"))
-        totals.replace(batch_id, latest.select("report_date", "s.total_cases", "s.total_deaths"), [0])
-
-    query = (
-        sums.writeStream.outputMode("update")
-        .foreachBatch(process)
-        .option("checkpointLocation", f"{root}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    totals = KeyedTable(spark, f"{root}/totals", sums.schema, ["report_date"])
+    run_batches(sums, root, lambda batch, batch_id: totals.upsert(batch_id, batch), mode="update")
     return totals.read().withColumn(
         "death_percentage", guarded_percentage(F.col("total_deaths"), F.col("total_cases"))
     ).orderBy("report_date")

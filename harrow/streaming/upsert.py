@@ -1,10 +1,8 @@
 """Current-version tables: merge published reports, latest ``reported_at`` wins.
 
-The current table is stored in hash buckets of its key. Each batch of
-reports replaces only the buckets it touches: the bucket's current rows and
-the new rows are reduced to the latest version per key with ``max_by``
-(combined map-side) and committed as the bucket's new version. Merging is
-idempotent and order-free, so a replayed batch, or batches in any order or
+Each batch of reports is reduced to its latest version per key with ``max_by`` (combined
+map-side) and appended to the table, whose readers take the latest version of all.
+Merging is idempotent and order-free, so a repeated batch, or batches in any order or
 size, give the same table.
 """
 
@@ -13,38 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from harrow.operators.versions import latest_versions
-from harrow.streaming.common import VersionedBuckets, bucket_of, stream_root, stream_table
-
-DEFAULT_BUCKETS = 64
-
-
-def upsert_latest(table: VersionedBuckets, batch_id: int, batch: DataFrame, keys: list[str], version: str) -> None:
-    """Merges ``batch`` into the current-version table."""
-    touched = [r["b"] for r in batch.select(bucket_of(keys, table.buckets).alias("b")).distinct().collect()]
-    if not touched:
-        return
-    current = table.read(touched)
-    table.replace(batch_id, latest_versions(current.unionByName(batch), keys, version), touched)
+from harrow.streaming.common import KeyedTable, run_batches, stream_root, stream_table
 
 
 def run_upsert_stream(
     spark: SparkSession, data_dir: str, name: str, keys: list[str], version: str, root: str,
-    buckets: int = DEFAULT_BUCKETS, max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Streams table ``name`` into its current-version table at ``root``; returns it."""
     source = stream_table(spark, data_dir, name, max_files_per_trigger)
-    table = VersionedBuckets(spark, f"{root}/current", source.schema, keys, buckets)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(table, batch_id, batch, keys, version)
-
-    query = (
-        source.writeStream.foreachBatch(process)
-        .option("checkpointLocation", f"{root}/progress")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    table = KeyedTable(spark, f"{root}/current", source.schema, keys, version)
+    run_batches(source, root, lambda batch, batch_id: table.upsert(batch_id, latest_versions(batch, keys, version)))
     return table.read()
 
 

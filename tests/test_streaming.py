@@ -8,6 +8,7 @@ micro-batch and reports published late land in later batches.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -18,10 +19,11 @@ from harrow.plans import covid, housing
 from harrow.streaming import covid_streams
 from harrow.streaming.covid_streams import run_coverage_stream, run_daily_numbers_stream
 from harrow.streaming.housing_incremental import run_housing_stream
-from harrow.streaming.reviews_stream import run_review_stream
+from harrow.streaming.common import KeyedTable
+from harrow.streaming.reviews_stream import run_review_stream, run_review_upsert
 from harrow.operators.versions import latest_versions
 from harrow.streaming.upsert import run_upsert_stream
-from harrow.plans.reviews import review_fields
+from harrow.plans.reviews import REVIEW_KEY, merged_reviews, review_fields, sightings
 from tests.compare import run_reference
 from harrow.plans.reference_sql import reference_sql
 
@@ -75,10 +77,10 @@ def test_coverage_stream_with_restart_matches_batch(spark, split_dir, scratch_di
     data, parts = split_dir
     held = _hide(parts["covid_deaths"][2:] + parts["covid_vaccinations"][2:])
     root = f"{scratch_dir}/coverage"
-    first = run_coverage_stream(spark, data, root, buckets=4, max_files_per_trigger=1)
+    first = run_coverage_stream(spark, data, root, max_files_per_trigger=1)
     assert first.count() > 0
     _show(held)  # the job stops; later reports arrive; it restarts from its progress
-    streamed = run_coverage_stream(spark, data, root, buckets=4, max_files_per_trigger=1)
+    streamed = run_coverage_stream(spark, data, root, max_files_per_trigger=1)
     assert _rows(streamed) == _rows(covid.vaccination_coverage(spark, data))
 
 
@@ -92,12 +94,6 @@ def test_daily_numbers_stream_with_restart_matches_batch(spark, split_dir, scrat
     assert _rows(streamed) == _rows(covid.global_daily_numbers(spark, data))
 
 
-def test_daily_numbers_are_read_from_one_stored_version(spark, split_dir, scratch_dir):
-    data, _ = split_dir
-    streamed = run_daily_numbers_stream(spark, data, f"{scratch_dir}/daily", max_files_per_trigger=1)
-    assert len({os.path.dirname(f) for f in streamed.inputFiles()}) == 1
-
-
 def test_upsert_in_batches_matches_latest_versions(spark, split_dir, scratch_dir):
     data, parts = split_dir
     held = _hide(parts["covid_deaths"][3:])
@@ -122,9 +118,9 @@ def test_housing_incremental_with_restart_matches_cleanup(spark, split_dir, scra
     data, parts = split_dir
     held = _hide(parts["housing_sales"][2:])
     root = f"{scratch_dir}/housing"
-    run_housing_stream(spark, data, root, buckets=8, max_files_per_trigger=1)
+    run_housing_stream(spark, data, root, max_files_per_trigger=1)
     _show(held)
-    streamed = run_housing_stream(spark, data, root, buckets=8, max_files_per_trigger=1)
+    streamed = run_housing_stream(spark, data, root, max_files_per_trigger=1)
     expected = housing.clean_sales(spark.read.parquet(f"{data}/housing_sales.parquet"))
     assert _rows(streamed) == _rows(expected)
 
@@ -139,23 +135,57 @@ def test_review_stream_with_restart_has_every_row_once(spark, split_dir, scratch
     assert _rows(streamed) == _rows(review_fields(spark, data))
 
 
-def test_replayed_and_unfinished_attempts_count_once(spark, scratch_dir):
-    from harrow.streaming.common import BatchLog, VersionedBuckets
+def test_repeated_batch_changes_nothing(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "k string, v int")
+    table = KeyedTable(spark, f"{scratch_dir}/table", rows.schema, ["k"])
+    assert table.read().count() == 0
+    table.upsert(0, rows)
+    change = rows.where("k = 'a' OR k IS NULL").select("k", (F.col("v") * 10).alias("v"), F.col("k").isNull().alias("removed"))
+    for _ in range(2):  # the second time stands for a restart after the batch was written
+        table.upsert(1, change)
+    read = lambda **given: sorted((tuple(r) for r in table.read(**given).collect()), key=repr)
+    assert read() == [("a", 10), ("b", 2)]
+    assert read(before=1) == [("a", 1), ("b", 2), (None, 3)]
+    assert read(before=1, only=change.select("k")) == [("a", 1), (None, 3)]
+
+
+def test_sales_that_stay_as_they_were_are_not_written_again(spark, split_dir, scratch_dir):
+    data, parts = split_dir
+    run_housing_stream(spark, data, f"{scratch_dir}/housing", max_files_per_trigger=1)
+    written = spark.read.parquet(f"{scratch_dir}/housing/clean")
+    busy = written.where("parcel_id = '105 11 0A 900.00'").groupBy("batch_id").count().collect()
+    assert len(busy) == 4 and max(r["count"] for r in busy) < 0.6 * sum(r["count"] for r in busy)
 
-    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int")
-    log = BatchLog(spark, f"{scratch_dir}/log", rows.schema, "k", 4)
-    log.append(0, rows)
-    log.append(0, rows)  # a replay of batch 0 after a failure: committed twice
-    log._write(1, rows, [])  # unfinished attempt of batch 1: rows written, commit lists no bucket
-    (rows.withColumn("bucket", F.lit(0)).write.partitionBy("bucket")
-     .parquet(f"{scratch_dir}/log/data/batch_id=2/attempt=crashed"))  # rows without any commit
-    assert sorted(tuple(r) for r in log.read().collect()) == [("a", 1), ("a", 3), ("b", 2)]
 
-    table = VersionedBuckets(spark, f"{scratch_dir}/table", rows.schema, "k", 4)
-    table.replace(0, rows, [0, 1, 2, 3])
-    table.replace(1, rows.where("k = 'a'").withColumn("v", F.col("v") * 10), [0, 1, 2, 3])
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 10), ("a", 30)]
-    assert len(table.stale_versions()) == 1
+def test_reviews_merge_the_same_in_any_batches(spark, split_dir, scratch_dir):
+    data, parts = split_dir
+    pages = spark.read.parquet(f"{data}/review_pages.parquet")
+    at_once = merged_reviews(sightings(pages))
+    held = _hide(parts["review_pages"][1:])
+    root = f"{scratch_dir}/merged"
+    run_review_upsert(spark, data, root, max_files_per_trigger=1)
+    _show(held)
+    # the first pages arrive a second time, in a file of their own
+    pq.write_table(pq.read_table(parts["review_pages"][0]), f"{data}/review_pages.parquet/part-999.parquet")
+    streamed = run_review_upsert(spark, data, root, max_files_per_trigger=1)
+    assert _rows(streamed) == _rows(at_once)
+
+
+def test_merged_reviews_match_a_plain_merge(spark, sf001):
+    pages = spark.read.parquet(f"{sf001}/review_pages.parquet")
+    fetched = {r.page_id: r.fetched_at for r in pages.select("page_id", "fetched_at").collect()}
+    groups = defaultdict(list)
+    for r in review_fields(spark, sf001).where("size(missing_fields) = 0").collect():
+        groups[tuple(r[c] for c in REVIEW_KEY)].append(r)
+    got = merged_reviews(sightings(pages)).collect()
+    assert len(got) == len(groups) and sum(r.sightings for r in got) == sum(map(len, groups.values()))
+    assert any(r.sightings > 1 for r in got)
+    for r in got:
+        seen = groups[tuple(r[c] for c in REVIEW_KEY)]
+        last = max(seen, key=lambda s: (fetched[s.page_id], s.page_id, -s.article_position))
+        assert (r.page_id, r.article_position, r.total_reviews) == (last.page_id, last.article_position, last.total_reviews)
+        times = [fetched[s.page_id] for s in seen]
+        assert (r.first_seen, r.last_seen, r.sightings) == (min(times), max(times), len(seen))
 
 
 def test_view_reflects_rows_added_after_it_was_created(spark, split_dir):
