@@ -8,7 +8,8 @@ Which documents to take is decided by thresholds on a hash of the document id, s
 nothing is sorted and a rerun takes the same documents. The thresholds come from
 histograms: words are summed per source and hash bucket, the bucket in which a
 source's budget runs out is found, and only that bucket is summed again by finer
-buckets. Everything is built-in DataFrame functions.
+buckets. Of the document at which the budget runs out, the mix takes the first words, so
+every source meets its target. Everything is built-in DataFrame functions.
 
 Defined cases: NULL text has size 0; NULL sources form one source, ordered last;
 repeated rows of one id are taken together; an empty table gives an empty result.
@@ -76,7 +77,8 @@ def mixing_plan(spark: SparkSession, sized: DataFrame) -> DataFrame:
 
     Returns one row per source: source_key, source_size, target, ``whole`` (times that
     every document is taken) and ``below``: documents whose hash prefix of
-    LEVELS * LEVEL_BITS bits is below it are taken once more.
+    LEVELS * LEVEL_BITS bits is below it are taken once more. Those whose prefix equals it,
+    normally one, have ``open_words`` words, of which ``rest`` are taken.
     """
     totals = sized.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     plan = (
@@ -89,14 +91,13 @@ def mixing_plan(spark: SparkSession, sized: DataFrame) -> DataFrame:
         plan = _refined(write_table(spark, plan, "mixing_plan"), sized, level)
     # Without a rest nothing is taken once more, not even documents without words.
     more = F.col("target") > F.col("whole") * F.col("source_size")
-    return write_table(spark, plan.drop("rest").withColumn("below", F.when(more, F.col("below")).otherwise(0)), "mixing_plan")
+    return write_table(spark, plan.withColumn("below", F.when(more, F.col("below")).otherwise(0)), "mixing_plan")
 
 
 def _refined(plan: DataFrame, sized: DataFrame, level: int) -> DataFrame:
     """Moves ``below`` up by whole buckets of this level as far as ``rest`` allows.
 
-    Only documents in the bucket that the level before left open are summed. At the
-    last level the bucket in which the budget runs out is taken if that comes nearer.
+    Only documents in the bucket that the level before left open are summed.
     """
     bits = level * LEVEL_BITS
     opened = sized.withColumn("prefix", F.shiftrightunsigned("hash", 64 - bits)).join(
@@ -119,20 +120,27 @@ def _refined(plan: DataFrame, sized: DataFrame, level: int) -> DataFrame:
     used = F.coalesce(F.col("taken.upto"), F.lit(0))
     # The open bucket is the one in which the budget runs out; without one, all below it is taken.
     start = F.coalesce(F.col("next.prefix"), F.col("taken.prefix") + 1, scaled)
-    if level == LEVELS:
-        nearer = F.col("next.upto") - F.col("rest") < F.col("rest") - used
-        start = F.when(nearer, F.col("next.prefix") + 1).otherwise(start)
     return plan.join(reached, "source_key", "left").select(
-        "source_key", "source_size", "target", "whole", (F.col("rest") - used).alias("rest"), start.alias("below")
+        "source_key", "source_size", "target", "whole", (F.col("rest") - used).alias("rest"), start.alias("below"),
+        (F.col("next.upto") - used).alias("open_words"),
     )
 
 
 def times_taken(id_column: Column) -> Column:
-    """How often the mix takes a document, given its source's plan columns."""
+    """How often the mix takes a whole document, given its source's plan columns."""
     more = hash_prefix(id_column, LEVELS * LEVEL_BITS) < F.col("below")
     return (F.col("whole") + more.cast("long")).cast("long")
 
 
+def words_besides(id_column: Column, size: Column) -> Column:
+    """How many words the mix takes of a document besides whole copies: its share of what is
+    left where the budget runs out, else none."""
+    last = hash_prefix(id_column, LEVELS * LEVEL_BITS) == F.col("below")
+    # A share of doubles, since the product of both sizes could exceed 64 bits.
+    share = F.least(size, F.round(F.col("rest") * (size / F.col("open_words"))).cast("long"))
+    return F.when(last & (F.col("open_words") > 0), share).otherwise(F.lit(0).cast("long"))
+
+
 def sized_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     return docs.select(
         F.col(id_column).alias("doc_id"),
@@ -146,21 +154,32 @@ def mixed_sizes(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Every document with its size, its source's size and target, and the words taken."""
     sized = write_table(spark, sized_documents(docs), "mixing_sizes")
     return sized.join(mixing_plan(spark, sized), "source_key").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * times_taken(F.col("doc_id"))).alias("taken")
+        "doc_id", "size", "source_size", "target",
+        (F.col("size") * times_taken(F.col("doc_id")) + words_besides(F.col("doc_id"), F.col("size"))).alias("taken"),
     )
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The mix itself: rows of ``docs``, each as often as the mix takes it."""
+    """The mix itself: rows of ``docs``, each as often as the mix takes it. Where it takes only
+    some words of a document, they are the first ones, joined by spaces; other columns stay."""
     sized = write_table(spark, sized_documents(docs), "mixing_sizes")
-    plan = mixing_plan(spark, sized).select("source_key", "whole", "below")
+    plan = mixing_plan(spark, sized).drop("source_size", "target")
     names = [f"c{i}" for i in range(len(docs.columns))]
     given = docs.toDF(*names)
     own = {c: F.col(names[i]) for i, c in enumerate(docs.columns)}
+    besides = words_besides(own["doc_id"], word_count(own["text"]))
+    # One entry for each copy: NULL for a whole one, else its number of words.
+    copies = F.concat(
+        F.array_repeat(F.lit(None).cast("long"), times_taken(own["doc_id"]).cast("int")),
+        F.filter(F.array(besides), lambda words: words > 0),
+    )
+    some = F.array_join(F.slice(F.regexp_extract_all(own["text"], F.lit(WORD), F.lit(0)), 1, F.col("words").cast("int")), " ")
+    text = names[docs.columns.index("text")]
     return (
         given.withColumn("source_key", source_key(own["source"]))
         .join(plan, "source_key")
-        .withColumn("copy", F.explode(F.array_repeat(F.lit(1), times_taken(own["doc_id"]).cast("int"))))
+        .withColumn("words", F.explode(copies))
+        .withColumn(text, F.when(F.col("words").isNull(), own["text"]).otherwise(some))
         .select(*names)
         .toDF(*docs.columns)
     )
