@@ -20,17 +20,19 @@ import json
 import re
 from array import array
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SEQUENCE_LENGTH = 1024
 END_ID = 0
-DOCUMENTS_PER_GROUP = 1000
+#: Expected size of a group, in documents and in bytes of text.
+DOCUMENTS_PER_GROUP, BYTES_PER_GROUP = 1000, 16_000_000
 #: Free places that a sequence may keep as padding.
 SLACK = 8
 #: Distinct words whose ids a worker remembers.
@@ -64,8 +66,12 @@ class WordTokenizer:
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     ODD_SPACE = re.compile(r" (?=\s)| $")
     BEFORE_WORD = re.compile(r" (?=\S)")
+    #: Matching ``SPLIT`` takes stack space for each character of a run of white space, so
+    #: texts with very long ones are encoded by the tokenizers library.
+    LONG_SPACE, LONG = re.compile(r"\s{100000}"), 100_000
 
     def __init__(self, path: str):
+        self.path = path
         with open(path, encoding="utf-8") as file:
             held = json.load(file)
         added = {t["content"] for t in held["added_tokens"]}
@@ -80,10 +86,20 @@ class WordTokenizer:
             self.known.clear()
         find, found = self.known.__getitem__, []
         for text in texts:
+            if len(text) >= self.LONG and self.LONG_SPACE.search(text):
+                found.append(array("I", self.patient.encode(text, add_special_tokens=False).ids).tobytes())
+                continue
             first, *words = self.BEFORE_WORD.split(text) if self.ODD_SPACE.search(text) else text.split(" ")
             found.append(self._encoded(first) + b"".join(map(find, words)))
         return found
 
+    @cached_property
+    def patient(self) -> Tokenizer:
+        """The same tokenizer, slower, without a limit on white space."""
+        held = Tokenizer.from_file(self.path)
+        held.encode_special_tokens = True
+        return held
+
     def _encoded(self, text: str) -> bytes:
         return array("I", self.encode(text)).tobytes()
 
@@ -169,10 +185,13 @@ def packed_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Every piece of every document with its token ids and its place.
 
     ``tokenizer`` is the path of a byte-level BPE file on the workers. A sequence is
-    known by (group, sequence).
+    known by (group, sequence). Copies of a document go to groups of their own choice, so
+    that they seldom share a sequence; for this ``docs`` should be a stored table, whose
+    rows have the same numbers when a task is repeated.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    groups = docs.count() // DOCUMENTS_PER_GROUP + 1
+    count, size = docs.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    groups = max(count // DOCUMENTS_PER_GROUP, size // BYTES_PER_GROUP) + 1
 
     def pack_group(key: tuple, rows: pa.Table) -> pa.Table:
         words = worker_tokenizer(tokenizer)
@@ -194,5 +213,5 @@ def packed_pieces(docs: DataFrame, tokenizer: str) -> DataFrame:
             "offset": offset,
         })
 
-    dealt = docs.select("doc_id", "text").withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)))
+    dealt = docs.select("doc_id", "text").withColumn("group", F.pmod(F.xxhash64("doc_id", F.monotonically_increasing_id()), F.lit(groups)))
     return dealt.groupBy("group").applyInArrow(pack_group, PIECES.format(id=kind))

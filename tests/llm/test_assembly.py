@@ -67,10 +67,25 @@ def test_mix(spark):
         assert r.taken <= 3 * r.size
         taken[source[r.doc_id]] += r.taken
     for s in sizes:
-        assert abs(taken[s] - want[s]) <= 70
+        assert abs(taken[s] - want[s]) <= 1
     mixed = source_mixing.mixed_documents(spark, docs)
     assert mixed.columns == docs.columns
-    assert Counter(r.doc_id for r in mixed.collect()) == Counter({r.doc_id: r.taken // r.size for r in got if r.taken})
+    words, held = Counter(), {r[0]: r[1].split() for r in rows}
+    for r in mixed.collect():
+        some = r.text.split()
+        assert some == held[r.doc_id][: len(some)]
+        words[r.doc_id] += len(some)
+    assert words == Counter({r.doc_id: r.taken for r in got if r.taken})
+
+
+def test_few_documents_meet_their_target(spark):
+    docs = documents(spark, [(i, prose(i, 1000 + 100 * i), None, s) for i, s in enumerate("aabbbc")] + [(9, prose(3, 1300), None, "b")] * 2)
+    taken, target = Counter(), {}
+    for r in source_mixing.mixed_sizes(spark, docs).collect():
+        taken[r.source_size] += r.taken
+        target[r.source_size] = r.target
+        assert r.taken <= 3 * r.size
+    assert all(abs(taken[s] - target[s]) <= 2 for s in target)
 
 
 def test_full_sources_pass_on_their_share(spark):
@@ -120,6 +135,28 @@ def test_word_ids_are_text_ids(parts):
 _known: list[Tokenizer] = []
 
 
+@pytest.mark.parametrize("space", [" ", "\n"])
+def test_long_white_space(spark, space):
+    rows = [(1, f"some words{space * 2_000_000}go on", "en", "a"), (2, space * 1_000_000, "en", "a")]
+    held = Tokenizer.from_file(TOKENIZER)
+    held.encode_special_tokens = True
+    found = defaultdict(list)
+    for r in packing.packed_pieces(documents(spark, rows), TOKENIZER).collect():
+        found[r.doc_id].append((r.start, bytes(r.ids)))
+    for doc, text, *_ in rows:
+        ids = np.array([*held.encode(text, add_special_tokens=False).ids, 0], dtype=np.uint32)
+        assert b"".join(x for _, x in sorted(found[doc])) == ids.tobytes()
+
+
+def test_copies_go_to_groups_of_their_own_choice(spark, monkeypatch):
+    monkeypatch.setattr(packing, "DOCUMENTS_PER_GROUP", 10)
+    docs = documents(spark, [(i % 100, prose(i % 100, 30), "en", "a") for i in range(300)])
+    groups = defaultdict(set)
+    for r in packing.packed_pieces(docs, TOKENIZER).collect():
+        groups[r.doc_id].add(r.group)
+    assert sum(len(g) > 1 for g in groups.values()) > 80
+
+
 def test_packed_documents_round_trip(spark):
     rows = [r for r in odd_rows() if r[0] != 14]
     pieces = defaultdict(list)
@@ -137,7 +174,8 @@ def test_packed_documents_round_trip(spark):
 def test_pipeline_stages(spark, tmp_path):
     import corpus_pipeline
 
-    docs = documents(spark).select("doc_id", "text", "lang", "source", "n_chars")
+    docs = documents(spark, [*odd_rows(), (20, f"a long gap{' ' * 1_000_000}here", "en", "b")])
+    docs = docs.select("doc_id", "text", "lang", "source", "n_chars")
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
