@@ -13,6 +13,8 @@ predicted; repeated rows are judged alike; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +57,15 @@ class Link:
         return text_scores + earlier @ self.extra + self.bias
 
 
+def content_folds(texts: Examples, folds: int) -> np.ndarray:
+    """The fold of each text, chosen by its features: copies share one, so none is judged by a model that saw another."""
+    ends = texts.starts + texts.lengths
+    return np.array([zlib.crc32(texts.bins[a:b].tobytes()) % folds for a, b in zip(texts.starts, ends)], dtype=np.int64)
+
+
 def fitted_chain(texts: Examples, truths: list[np.ndarray], folds: int = FOLDS) -> list[Link]:
     links, earlier = [], np.zeros((len(texts.lengths), 0))
-    fold = np.arange(len(texts.lengths)) % folds
+    fold = content_folds(texts, folds)
     for truth in truths:
         links.append(Link(earlier.shape[1]).fit(texts, earlier, truth))
         unseen = np.zeros(len(truth))

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from harrow.llm import language_id, quality, toxicity, url_filter
+from harrow.llm.text_features import collected_examples
 from tests.llm.corpus import documents, prose
 
 #: Made up for the test: words that mark a document as toxic, and signs that mark junk.
@@ -37,6 +39,16 @@ def test_toxicity_on_unlabelled_documents(spark):
     assert sum((r.junk > 0.5) == (truth[r.doc_id][0] == 0) for r in scores if r.doc_id % 2) >= 0.97 * len(odd)
 
 
+def test_copies_share_a_fold(spark):
+    docs = documents(spark, [(i, prose(i % 40, 50), "en", "a") for i in range(120)])
+    texts, _ = collected_examples(docs, [])
+    folds = defaultdict(set)
+    for start, n, fold in zip(texts.starts, texts.lengths, toxicity.content_folds(texts, 3)):
+        folds[texts.bins[start : start + n].tobytes()].add(int(fold))
+    assert len(folds) == 40 and all(len(f) == 1 for f in folds.values())
+    assert {f for held in folds.values() for f in held} == {0, 1, 2}
+
+
 def test_grades_of_unrated_documents(spark):
     docs, labelled, truth = rated(spark, 600)
     found = [r for r in quality.graded_texts(docs, labelled).collect() if r.doc_id % 2]
