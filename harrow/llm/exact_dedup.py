@@ -52,11 +52,13 @@ def distinct_documents(docs: DataFrame, id_column: str = "doc_id", text: str = "
     id_name, text_name = names[docs.columns.index(id_column)], names[docs.columns.index(text)]
     given = docs.toDF(*names)
     # A group's row is its smallest one as a whole, so rows repeated with one id leave one.
-    rest = [c for c in names if c not in (id_name, text_name)]
+    # Maps have no order; between rows that differ in maps only, any may stay.
+    kinds = dict(given.dtypes)
+    rest = [c for c in names if c not in (id_name, text_name) and "map<" not in kinds[c]]
     return (
         given.withColumn("content", normalised(F.col(text_name)))
         .groupBy(F.md5("content").alias("content_hash"), "content")
-        .agg(F.min(F.struct(F.col(id_name).isNull(), id_name, text_name, *rest)).alias("kept"))
+        .agg(F.min_by(F.struct(*names), F.struct(F.col(id_name).isNull(), id_name, text_name, *rest)).alias("kept"))
         .select(*[F.col(f"kept.{c}").alias(c) for c in names])
         .toDF(*docs.columns)
     )

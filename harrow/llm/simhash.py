@@ -99,7 +99,7 @@ def with_fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
 def bit_parts(sample: np.ndarray, count: int, free: list[int]) -> list[list[int]]:
     """Divides the ``free`` bits into ``count`` parts of equal size, keeping correlated bits apart."""
     bits = ((sample[:, None] >> np.array(free, dtype=np.uint64)) & np.uint64(1)).astype(float)
-    bits -= bits.mean(axis=0)
+    bits -= bits.mean(axis=0) if len(bits) else 0
     scale = np.sqrt((bits**2).sum(axis=0)) + 1e-9
     alike = np.abs(bits.T @ bits / scale / scale[:, None])
     parts: list[list[int]] = [[] for _ in range(count)]
@@ -117,7 +117,8 @@ def thresholds(sample: np.ndarray, parts: list[list[int]], total: int, most_bits
     makes and the pairs that meet: those seen in the sample, or as many as evenly spread
     bits would give if that is more.
     """
-    few = sample[: min(len(sample), 1500)]
+    # The sample is in order, so what is compared is taken evenly from all of it.
+    few = sample[:: max(1, -(-len(sample) // 1500))]
     costs = []
     for part in parts:
         mask = np.uint64(sum(1 << b for b in part))
@@ -270,5 +271,7 @@ def near_duplicate_groups(
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of their component, with all columns."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
     staying = near_duplicate_groups(spark, docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("staying"))
-    return docs.join(staying.distinct(), F.col("doc_id").eqNullSafe(F.col("staying")), "left_semi")
+    own_id = F.col(names[docs.columns.index("doc_id")])
+    return docs.toDF(*names).join(staying.distinct(), own_id.eqNullSafe(F.col("staying")), "left_semi").toDF(*docs.columns)

@@ -27,7 +27,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SCALE = 1024
-QUERIES_PER_BLOCK = 1024
+#: A block of queries holds this many numbers (65,536 queries of 64 dimensions). Every block
+#: of queries meets a copy of each vector, so larger ones make fewer copies.
+NUMBERS_PER_QUERY_BLOCK = 1 << 22
 VECTORS_PER_BLOCK = 8192
 QUERIES_AT_ONCE = 128
 #: Share of the lists that is read before the bounds are first compared.
@@ -112,8 +114,10 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 10, scale: int = SCALE) ->
     Returns query_id, rank (from 1), vec_id and score.
     """
     ready = integer_vectors(vectors, scale)
-    n, asked = ready.agg(F.count(F.lit(1)), F.count_if(F.expr(is_query))).first()
-    query_blocks, vector_blocks = -(-max(asked, 1) // QUERIES_PER_BLOCK), -(-max(n, 1) // VECTORS_PER_BLOCK)
+    n, numbers = ready.agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.expr(is_query), F.size("vector"))), F.lit(0))
+    ).first()
+    query_blocks, vector_blocks = numbers // NUMBERS_PER_QUERY_BLOCK + 1, -(-max(n, 1) // VECTORS_PER_BLOCK)
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     block = lambda blocks: F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks)).cast("int")
     queries = ready.where(is_query).select(block(query_blocks).alias("q"), every(vector_blocks).alias("v"), "vec_id", "vector")

@@ -3,7 +3,8 @@
 A word is a maximal run of bytes other than ASCII white space (0x09-0x0D, 0x20).
 Hashes come from prefix sums over the bytes, so the cost per byte is constant and
 no Python string is made for a word. Equal words have equal hashes; different
-words collide with a chance of about 2**-64 per pair.
+words collide with a chance of about 2**-64 per pair. Sums modulo 2**64 would give some
+long patterned words equal hashes, so words over ``LONG_WORD`` bytes get one of another kind.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh64_intdigest
 
 #: Bytes of text handled at once; a longer single text makes a chunk of its own.
 CHUNK_BYTES = 2_000_000
@@ -20,6 +22,9 @@ CHUNK_BYTES = 2_000_000
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Patterns whose sums agree whatever the bytes' values are at least 1,024 bytes long.
+LONG_WORD = 256
+
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 _BYTE_VALUES = np.random.default_rng(2024).integers(1, 2**63, 256, dtype=np.uint64)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -97,7 +102,10 @@ class Texts:
         return self.spans(~WHITE_SPACE[self.data])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return span_hashes(_BYTE_VALUES[self.data], _BYTE_BASE, starts, ends)
+        found = span_hashes(_BYTE_VALUES[self.data], _BYTE_BASE, starts, ends)
+        for i in np.flatnonzero(ends - starts > LONG_WORD):
+            found[i] = xxh64_intdigest(self.data[starts[i] : ends[i]].tobytes())
+        return found
 
 
 def from_arrow(column: pa.Array) -> Texts:

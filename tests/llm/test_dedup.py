@@ -7,12 +7,14 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from harrow.llm import exact_dedup, simhash, substring_dedup
 from harrow.llm.components import component_roots
 from harrow.llm.fm_index import PassageIndex
+from harrow.llm.word_arrays import from_arrow, span_hashes
 from tests.llm.corpus import documents, odd_rows, prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -46,6 +48,23 @@ def test_no_documents(spark):
     assert simhash.without_near_duplicates(spark, none).count() == 0
 
 
+def test_extra_columns_of_any_name_and_type(spark):
+    docs = documents(spark).selectExpr("*", "doc_id AS staying", "map('a', doc_id) AS tags", "array(map(doc_id, 1)) AS more")
+    for left in (exact_dedup.distinct_documents(docs), simhash.without_near_duplicates(spark, docs)):
+        assert left.columns == docs.columns
+        assert all(r.tags == {"a": r.doc_id} and r.staying == r.doc_id for r in left.collect())
+
+
+def test_long_words_with_one_pattern_differ():
+    """Sums modulo 2**64 are equal for this sequence and its opposite, whatever the two letters stand for."""
+    pattern = np.array([i.bit_count() & 1 for i in range(2048)], dtype=np.uint8)
+    texts = from_arrow(pa.array([(pattern + 97).tobytes(), (98 - pattern).tobytes()]))
+    starts, ends, _ = texts.words()
+    assert len(set(texts.hashes(starts, ends).tolist())) == 2
+    sums = [span_hashes(np.array(v, dtype=np.uint64)[pattern], 5, np.array([0]), np.array([2048])) for v in ([3, 8], [8, 3])]
+    assert sums[0] == sums[1]
+
+
 def test_matching_statistics():
     random = np.random.default_rng(3)
     for _ in range(40):
