@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harrow.ml.features import FittedFeatures
+from harrow.ml import knn
 from harrow.ml.knn import knn_predict
 from harrow.ml.linear import encoded_moments, lasso, least_squares, ridge
 from harrow.plans import yield_models
@@ -81,8 +82,10 @@ def test_knn_matches_brute_force(spark, prepared, arrays):
         assert got[key] == pytest.approx(train_y[order].mean(), rel=1e-9)
 
 
-@pytest.mark.parametrize("rows", [0, 3, 60])
-def test_knn_of_small_blocks_matches_brute_force(spark, rows):
+@pytest.mark.parametrize("rows, crowd", [(0, 2000), (3, 2000), (60, 2000), (400, 2000), (400, 10)])
+def test_knn_of_small_blocks_matches_brute_force(spark, monkeypatch, rows, crowd):
+    """With ``crowd`` 10 even these blocks are too large to be compared whole."""
+    monkeypatch.setattr(knn, "BLOCK_CROWD", crowd)
     rng = np.random.default_rng(rows)
     points = [(i, float(x), f"b{b}", float(i)) for i, (x, b) in enumerate(zip(rng.normal(scale=2, size=rows), rng.integers(0, 25, rows)))]
     asked = [(i, float(x), f"b{i % 25}") for i, x in enumerate(rng.normal(scale=3, size=30))]
