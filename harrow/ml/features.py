@@ -50,10 +50,6 @@ def train_test_split(df: DataFrame, key: str = KEY, fraction: float = 0.2, seed:
     return df.withColumn("is_test", test_flag(key, fraction, seed))
 
 
-def _sql_string(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 @dataclass(frozen=True)
 class FittedFeatures:
     """Training statistics and levels; turns raw rows into feature vectors."""
@@ -95,31 +91,33 @@ class FittedFeatures:
                 return (F.col(c).cast("double") - F.lit(mean)) / F.lit(dev)
         raise KeyError(column)
 
-    def indicators(self, column: str, strict: bool = True) -> Column:
-        """Indicator array over the kept levels of ``column``.
-
-        With ``strict`` an unseen level (or NULL) fails the job."""
-        levels = dict(self.categorical)[column]
-        kept = ", ".join(_sql_string(v) for v in levels[1:])
-        known = ", ".join(_sql_string(v) for v in levels)
-        col = f"`{column}`"
-        body = f"transform(array({kept}), l -> IF({col} = l, 1.0D, 0.0D))" if len(levels) > 1 else "CAST(array() AS array<double>)"
-        if strict:
-            msg = _sql_string(f"unseen {column} level")
-            return F.expr(f"IF({col} IN ({known}), {body}, raise_error({msg}))")
-        return F.expr(body)
+    def with_places(self, df: DataFrame) -> DataFrame:
+        """Adds ``<column>_place``, the number of each categorical value among the training
+        levels from 0, NULL if training did not see it.
+
+        The levels are looked up with a join, so the plan does not grow with them, and Spark
+        broadcasts them only if they are few.
+        """
+        for c, levels in self.categorical:
+            table = df.sparkSession.createDataFrame(list(zip(levels, range(len(levels)))), f"level string, {c}_place int")
+            df = df.join(table, F.col(c) == F.col("level"), "left").drop("level")
+        return df
+
+    def indicators(self, column: str) -> Column:
+        """Indicator array over the kept levels, given ``with_places``; an unseen level (or NULL) fails the job."""
+        place, kept = F.col(f"{column}_place"), len(dict(self.categorical)[column]) - 1
+        zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+        held = F.concat(zeros(place - 1), F.array(F.lit(1.0)), zeros(F.lit(kept) - place))
+        unseen = F.raise_error(F.lit(f"unseen {column} level")).cast("array<double>")
+        return F.when(place.isNull(), unseen).when(place == 0, zeros(F.lit(kept))).otherwise(held)
 
     def known(self, column: str) -> Column:
-        """True when ``column`` holds a training level."""
-        levels = dict(self.categorical)[column]
-        return F.col(column).isin(list(levels))
-
-    def features(self, strict: bool = True) -> Column:
-        """The feature vector as ``array<double>``."""
-        return F.concat(
-            F.array(*[self.scaled(c) for c, _, _ in self.numeric]),
-            *[self.indicators(c, strict) for c, _ in self.categorical],
-        )
+        """True when ``column`` holds a training level, given ``with_places``."""
+        return F.col(f"{column}_place").isNotNull()
+
+    def features(self) -> Column:
+        """The feature vector as ``array<double>``, given ``with_places``."""
+        return F.concat(F.array(*[self.scaled(c) for c, _, _ in self.numeric]), *[self.indicators(c) for c, _ in self.categorical])
 
     def to_json(self) -> str:
         return json.dumps({"numeric": self.numeric, "categorical": self.categorical})

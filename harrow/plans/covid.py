@@ -76,16 +76,21 @@ def joined_feeds(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
     return panel_join(d, v, PANEL_KEYS)
 
 
-def rolling_vaccinated(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
-    """Joined feeds with ``rolling_people_vaccinated``: each location's cumulative
-    vaccinations up to and including the row's day.
+def joined_day_totals(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """(location, report_date, day_total): the vaccinations of each day's joined rows.
 
     A day's joined rows hold each of its vaccination counts once per case row, so the
     day's total comes from one small aggregation of each feed, not from the joined rows.
     """
     case_rows = _non_aggregate(deaths).groupBy(*PANEL_KEYS).agg(F.count(F.lit(1)).alias("case_rows"))
     counts = vaccinations.groupBy(*PANEL_KEYS).agg(F.sum(trimmed_bigint("new_vaccinations")).alias("day_count"))
-    per_day = panel_join(case_rows, counts, PANEL_KEYS).withColumn("day_total", F.col("case_rows") * F.col("day_count"))
+    return panel_join(case_rows, counts, PANEL_KEYS).select(*PANEL_KEYS, (F.col("case_rows") * F.col("day_count")).alias("day_total"))
+
+
+def rolling_vaccinated(deaths: DataFrame, vaccinations: DataFrame) -> DataFrame:
+    """Joined feeds with ``rolling_people_vaccinated``: each location's cumulative
+    vaccinations up to and including the row's day."""
+    per_day = joined_day_totals(deaths, vaccinations)
     totals = running_step_totals(per_day, ["location"], "report_date", "day_total", "rolling_people_vaccinated")
     return panel_join(joined_feeds(deaths, vaccinations), totals, PANEL_KEYS).select(
         "continent",
@@ -127,11 +132,11 @@ def rolling_vaccinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_vaccination_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joined rows, each with its location's total vaccinations over all joined days."""
-    joined = joined_feeds(_deaths(spark, data_dir), _vaccinations(spark, data_dir))
+    deaths, vaccinations = _deaths(spark, data_dir), _vaccinations(spark, data_dir)
     totals = partition_total(
-        joined, ["location"], "vaccination_count", "total_people_vaccinated", null_safe=False
+        joined_day_totals(deaths, vaccinations), ["location"], "day_total", "total_people_vaccinated", null_safe=False
     )
-    return totals.select(
+    return panel_join(joined_feeds(deaths, vaccinations), totals, PANEL_KEYS).select(
         "continent",
         "location",
         "report_date",
@@ -186,28 +191,27 @@ def coverage_view_sql(deaths_path: str, vaccinations_path: str) -> str:
     """SQL of the coverage view over the two feeds, stored by path so that each
     read lists the files again and sees newly added rows."""
     return f"""
-    WITH joined AS (
-      SELECT d.continent, d.location, d.report_date, d.population, v.new_vaccinations,
-             CASE WHEN trim(v.new_vaccinations) IS NOT NULL
-                   AND try_cast(trim(v.new_vaccinations) AS BIGINT) IS NULL
-                  THEN raise_error(concat('cannot cast to bigint: ', trim(v.new_vaccinations)))
-                  ELSE try_cast(trim(v.new_vaccinations) AS BIGINT) END AS vaccination_count
-      FROM parquet.`{deaths_path}` AS d
-      JOIN parquet.`{vaccinations_path}` AS v
-        ON d.location = v.location AND d.report_date = v.report_date
-      WHERE d.continent IS NOT NULL
-    ), per_day AS (
-      SELECT location, report_date, SUM(vaccination_count) AS day_total
-      FROM joined GROUP BY location, report_date
+    WITH case_days AS (
+      SELECT location, report_date, COUNT(*) AS case_rows
+      FROM parquet.`{deaths_path}` WHERE continent IS NOT NULL GROUP BY location, report_date
+    ), vaccination_days AS (
+      SELECT location, report_date,
+             SUM(CASE WHEN trim(new_vaccinations) IS NOT NULL
+                       AND try_cast(trim(new_vaccinations) AS BIGINT) IS NULL
+                      THEN raise_error(concat('cannot cast to bigint: ', trim(new_vaccinations)))
+                      ELSE try_cast(trim(new_vaccinations) AS BIGINT) END) AS day_count
+      FROM parquet.`{vaccinations_path}` GROUP BY location, report_date
     ), rolled AS (
       SELECT location, report_date,
-             SUM(day_total) OVER (PARTITION BY location ORDER BY report_date) AS rolling_people_vaccinated
-      FROM per_day
+             SUM(case_rows * day_count) OVER (PARTITION BY location ORDER BY report_date) AS rolling_people_vaccinated
+      FROM case_days JOIN vaccination_days USING (location, report_date)
     )
-    SELECT j.continent, j.location, j.report_date, j.population, j.new_vaccinations,
+    SELECT d.continent, d.location, d.report_date, d.population, v.new_vaccinations,
            r.rolling_people_vaccinated
-    FROM joined AS j JOIN rolled AS r
-      ON j.location = r.location AND j.report_date = r.report_date
+    FROM parquet.`{deaths_path}` AS d
+    JOIN parquet.`{vaccinations_path}` AS v ON d.location = v.location AND d.report_date = v.report_date
+    JOIN rolled AS r ON d.location = r.location AND d.report_date = r.report_date
+    WHERE d.continent IS NOT NULL
     """
 
 

@@ -7,7 +7,7 @@ of missing values and repeats are taken on W, everything else on D.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harrow.operators.cleaning import dedup_rows
@@ -215,3 +215,29 @@ def crop_yield_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .orderBy("item", "crop_year")
     )
+
+
+def yield_anomalies(observations: DataFrame) -> DataFrame:
+    """Each year's mean yield of a crop in an area against the straight line through its other years.
+
+    The line without a year follows from the sums over all years less the year's own share.
+    Years are counted from the series' mean year, which keeps the sums small.
+    """
+    series = Window.partitionBy("area", "item")
+    means = observations.groupBy("area", "item", "crop_year").agg(F.avg("yield_hg_ha").alias("y"))
+    x, y = F.col("x"), F.col("y")
+    others = lambda c: F.sum(c).over(series) - c
+    sums = means.withColumn("x", F.col("crop_year") - F.avg("crop_year").over(series)).select(
+        "area", "item", "crop_year", "x", "y", others(F.lit(1)).alias("n"),
+        *[others(c).alias(name) for name, c in {"sx": x, "sy": y, "sxx": x * x, "sxy": x * y}.items()],
+    )
+    slope = "(n * sxy - sx * sy) / (n * sxx - sx * sx)"
+    expected = F.when(F.col("n") >= 2, F.expr(f"sy / n + {slope} * (x - sx / n)"))
+    return sums.select("area", "item", "crop_year", y.alias("mean_yield"), expected.alias("expected_yield")).withColumn(
+        "yield_ratio", F.when(F.col("expected_yield") > 0, F.col("mean_yield") / F.col("expected_yield"))
+    )
+
+
+def crop_yield_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed and bumper harvests: yields far from the trend of their other years."""
+    return yield_anomalies(_d(spark, data_dir))

@@ -15,7 +15,7 @@ from harrow.functions import nth_token, standardize_date
 from harrow.operators.extract import html_records, review_fields as extract_review_fields
 from harrow.operators.keys import join_back
 from harrow.sources.csv import csv_read, csv_write
-from harrow.sources.pages import page_range_scan
+from harrow.sources.pages import missing_page_runs, page_range_scan
 from harrow.sources.sinks import table_location, write_table
 from harrow.sources.storage import fresh_dir
 from harrow.sources.tables import read_table
@@ -79,6 +79,11 @@ def review_page_range(
     return page_range_scan(_pages(spark, data_dir), business, first, last)
 
 
+def review_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages still to be fetched, as runs of page numbers with the reason."""
+    return missing_page_runs(_pages(spark, data_dir))
+
+
 def export_reviews(
     spark: SparkSession, pages: DataFrame, csv_path: str, quarantine_path: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -58,7 +58,7 @@ class Prepared:
 
     def with_features(self, rows: DataFrame) -> DataFrame:
         """Adds the feature vector ``features``; its length is that of the encoding, so it is not stored."""
-        return rows.withColumn("features", self.encoding.features())
+        return self.encoding.with_places(rows).select(*rows.columns, self.encoding.features().alias("features"))
 
 
 def prepare(crop: DataFrame) -> Prepared:
@@ -101,7 +101,7 @@ def yield_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop-first indicator vectors of area and crop."""
     p = _prepared(spark, data_dir)
     vectors = [p.encoding.indicators(c).alias(f"{c}_vector") for c in CATEGORICAL]
-    return p.rows.select(KEY, "is_test", *vectors)
+    return p.encoding.with_places(p.rows).select(KEY, "is_test", *vectors)
 
 
 def yield_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,7 +298,7 @@ def score_requests(requests: DataFrame, encoding: FittedFeatures, tree: Pipeline
     """
     checks = _missing_checks() + [(~encoding.known(c), f"unknown {c}") for c in CATEGORICAL]
     reasons = F.array_compact(F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks]))
-    flagged = requests.withColumn("reject_reasons", reasons)
+    flagged = encoding.with_places(requests).withColumn("reject_reasons", reasons)
     valid = F.size("reject_reasons") == 0
     levels = dict(encoding.categorical)
     placeholders = flagged.select(

@@ -128,9 +128,9 @@ def test_saved_model_predicts_the_same(spark, sf001):
 def test_scaling_and_one_hot(spark):
     train = spark.createDataFrame([(1.0, "b"), (3.0, "a"), (3.0, "c")], "x double, c string")
     enc = FittedFeatures.fit(train, numeric=["x"], categorical=["c"])
-    got = spark.createDataFrame([(1.0, "a"), (3.0, "b"), (3.0, "c")], "x double, c string").select(
-        enc.scaled("x").alias("s"), enc.indicators("c").alias("v")
-    ).collect()
+    got = enc.with_places(spark.createDataFrame([(1.0, "a"), (3.0, "b"), (3.0, "c")], "x double, c string")).select(
+        "c", enc.scaled("x").alias("s"), enc.indicators("c").alias("v")
+    ).orderBy("c").collect()
     mean, dev = 7 / 3, np.std([1.0, 3.0, 3.0])
     assert [r["s"] for r in got] == pytest.approx([(1 - mean) / dev, (3 - mean) / dev, (3 - mean) / dev])
     assert [r["v"] for r in got] == [[0.0, 0.0], [1.0, 0.0], [0.0, 1.0]]
@@ -140,7 +140,7 @@ def test_scaling_and_one_hot(spark):
 def test_unseen_level_fails_the_transform(spark):
     enc = FittedFeatures.fit(spark.createDataFrame([(1.0, "a"), (2.0, "b")], "x double, c string"), ["x"], ["c"])
     with pytest.raises(Exception, match="unseen c level"):
-        spark.createDataFrame([(1.0, "z")], "x double, c string").select(enc.features()).collect()
+        enc.with_places(spark.createDataFrame([(1.0, "z")], "x double, c string")).select(enc.features()).collect()
 
 
 def test_scoring_rejects_and_predicts(spark, prepared):

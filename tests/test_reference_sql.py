@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import pytest
 
-from harrow.plans import covid, covid_current, crop, housing, quality, reviews, yield_models
+from harrow.plans import covid, covid_current, covid_reports, crop, housing, quality, reviews, yield_models
 from harrow.plans.reference_sql import queries_with_reference_sql, reference_sql
 from harrow.streaming import covid_streams, housing_incremental, upsert
 from tests.compare import assert_same_rows
 
-MODULES = [covid, covid_current, crop, housing, quality, reviews, yield_models, covid_streams, housing_incremental, upsert]
+MODULES = [
+    covid, covid_current, covid_reports, crop, housing, quality, reviews, yield_models, covid_streams, housing_incremental, upsert,
+]
 
 
 def query_function(name: str):
