@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,6 +83,12 @@ def prepare_split(rows: DataFrame) -> Prepared:
     return Prepared(checkpointed(scaled), encoding)
 
 
+def prepare_sides(train: DataFrame, test: DataFrame) -> Prepared:
+    """Prepares both sides of a split. Test rows whose area or item no training row has cannot be encoded and are left out."""
+    known = reduce(lambda df, c: df.join(train.select(c).distinct(), c, "left_semi"), CATEGORICAL, test).select(train.columns)
+    return prepare_split(train.withColumn("is_test", F.lit(False)).unionByName(known.withColumn("is_test", F.lit(True))))
+
+
 def _prepared(spark: SparkSession, data_dir: str) -> Prepared:
     return prepare(read_table(spark, data_dir, "crop_yield"))
 
@@ -186,8 +193,8 @@ def yield_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 RAW_COLUMNS = [KEY, *CATEGORICAL, *NUMERIC]
 
 
-def _tree_predictions(p: Prepared) -> tuple[PipelineModel, DataFrame]:
-    model = fit_tree(p.train.select(*RAW_COLUMNS, LABEL, "label"), p.encoding)
+def _tree_predictions(p: Prepared, **given) -> tuple[PipelineModel, DataFrame]:
+    model = fit_tree(p.train.select(*RAW_COLUMNS, LABEL, "label"), p.encoding, **given)
     return model, predict_tree(model, p.test.select(*RAW_COLUMNS, LABEL, "label"))
 
 
@@ -197,19 +204,16 @@ def yield_tree_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(KEY, LABEL, "prediction")
 
 
+def neighbour_options(encoding: FittedFeatures) -> dict:
+    """How the neighbour search reads prepared rows."""
+    return {
+        "numeric": list(SCALED_NAMES.values()), "block": CATEGORICAL,
+        "first_levels": {c: levels[0] for c, levels in encoding.categorical}, "key": KEY, "label": "label",
+    }
+
+
 def _knn(p: Prepared, exact: bool) -> DataFrame:
-    levels = dict(p.encoding.categorical)
-    preds = knn_predict(
-        p.train,
-        p.test,
-        numeric=list(SCALED_NAMES.values()),
-        block=CATEGORICAL,
-        first_levels={c: levels[c][0] for c in CATEGORICAL},
-        k=5,
-        key=KEY,
-        label="label",
-        exact=exact,
-    )
+    preds = knn_predict(p.train, p.test, k=5, exact=exact, **neighbour_options(p.encoding))
     return p.test.select(KEY, LABEL).join(preds, KEY)
 
 

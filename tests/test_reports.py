@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import statistics
 from collections import defaultdict
@@ -10,7 +11,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from harrow.plans import housing, housing_market, reviews, yield_models, yield_monitoring
+from harrow.plans import housing, housing_market, reviews, yield_models, yield_monitoring, yield_tuning
 
 SALES = "unique_id long, parcel_id string, sale_date date, sale_price long"
 
@@ -115,13 +116,8 @@ def test_request_drift_matches_a_plain_computation(spark, sf001):
     assert len(empty) == 6 and all(tuple(r[1:]) == (0, 0, 0, None) for r in empty)
 
 
-def test_backtest_fits_past_years_only(spark, sf001):
-    rows = yield_monitoring.modelling_rows(spark.read.parquet(f"{sf001}/crop_yield.parquet")).toPandas()
-    year = int(rows.crop_year.max()) - 1
-    kept = spark.createDataFrame(rows[rows.crop_year <= year])
-    got = {r.model: r for r in yield_monitoring.backtest_year(spark.createDataFrame(rows), year).collect()}
-    train, test = rows[rows.crop_year < year], rows[rows.crop_year == year]
-    test = test[test.area.isin(train.area) & test.item.isin(train.item)]
+def encoded_sides(train, test):
+    """Features and labels of both sides, encoded from the training rows with pandas."""
     numeric = ["crop_year", "rainfall_mm", "pesticides_tonnes", "avg_temp"]
 
     def encoded(part):
@@ -129,7 +125,17 @@ def test_backtest_fits_past_years_only(spark, sf001):
         levels = [(part[c] == v).astype(float) for c in ("area", "item") for v in sorted(train[c].unique())[1:]]
         return np.column_stack([scaled, *levels])
 
-    x, y, asked, truth = encoded(train), train.yield_hg_ha.to_numpy(float), encoded(test), test.yield_hg_ha.to_numpy(float)
+    return encoded(train), train.yield_hg_ha.to_numpy(float), encoded(test), test.yield_hg_ha.to_numpy(float)
+
+
+def test_backtest_fits_past_years_only(spark, sf001):
+    rows = yield_monitoring.modelling_rows(spark.read.parquet(f"{sf001}/crop_yield.parquet")).toPandas()
+    year = int(rows.crop_year.max()) - 1
+    kept = spark.createDataFrame(rows[rows.crop_year <= year])
+    got = {r.model: r for r in yield_monitoring.backtest_year(spark.createDataFrame(rows), year).collect()}
+    train, test = rows[rows.crop_year < year], rows[rows.crop_year == year]
+    test = test[test.area.isin(train.area) & test.item.isin(train.item)]
+    x, y, asked, truth = encoded_sides(train, test)
     centre = x.mean(axis=0)
     for model, w in {
         "Linear Regression": np.linalg.lstsq(x - centre, y - y.mean(), rcond=None)[0],
@@ -157,3 +163,42 @@ def test_leaderboard_is_ranked(spark, sf001):
     rows = yield_models.yield_model_leaderboard(spark, sf001).collect()
     assert {r.model for r in rows} == set(yield_models.MODELS)
     assert [r.r2 for r in rows] == sorted((r.r2 for r in rows), reverse=True)
+
+
+def test_tuned_model(spark, sf001, scratch_dir):
+    """Ridge and neighbour errors over all folds against plain fits, and the saved model's predictions."""
+    scores = yield_tuning.yield_model_tuning(spark, sf001, f"{scratch_dir}/best").collect()
+    assert {(r.model, r.setting) for r in scores} == {(m, s) for m, held in yield_tuning.SETTINGS.items() for s in held}
+    assert [r.r2 for r in scores if r.is_best] == [max(r.r2 for r in scores)]
+    rows = yield_models.split_rows(spark.read.parquet(f"{sf001}/crop_yield.parquet"))
+    train = rows.where("NOT is_test").toPandas().sort_values("row_index")
+    folds = train.row_index.map(lambda i: int(hashlib.md5(f"1:{i}".encode()).hexdigest()[:8], 16) % 5)
+    truth, found = [], defaultdict(list)
+    for f in range(5):
+        x, y, asked, labels = encoded_sides(train[folds != f], train[folds == f])
+        truth.append(labels)
+        centre = x.mean(axis=0)
+        for weight in (0.1, 1.0, 10.0):
+            w = np.linalg.solve((x - centre).T @ (x - centre) + weight * np.eye(x.shape[1]), (x - centre).T @ (y - y.mean()))
+            found["Ridge", weight].append(y.mean() + (asked - centre) @ w)
+        apart = (asked**2).sum(axis=1)[:, None] + (x**2).sum(axis=1) - 2 * asked @ x.T
+        order = np.argsort(np.round(apart, 9), axis=1, kind="stable")
+        for k in (3, 5, 10):
+            found["KNN", float(k)].append(y[order[:, :k]].mean(axis=1))
+    truth = np.concatenate(truth)
+    got = {(r.model, r.setting): r for r in scores}
+    for key, parts in found.items():
+        errors = truth - np.concatenate(parts)
+        assert got[key].scored_rows == len(truth) and got[key].mae == pytest.approx(np.abs(errors).mean(), rel=1e-6)
+        assert got[key].r2 == pytest.approx(1 - (errors**2).mean() / truth.var(), rel=1e-6)
+
+
+@pytest.mark.parametrize("model, setting", [("Ridge", 10.0), ("KNN", 3.0), ("Decision Tree", 10.0)])
+def test_saved_choice_predicts(spark, sf001, scratch_dir, model, setting):
+    rows = yield_models.split_rows(spark.read.parquet(f"{sf001}/crop_yield.parquet"))
+    train, test = (rows.where(f).drop("is_test") for f in ("NOT is_test", "is_test"))
+    yield_tuning.fit_and_save(train, model, setting, f"{scratch_dir}/{model[:4]}")
+    predicted = yield_tuning.predict_saved(test, f"{scratch_dir}/{model[:4]}")
+    scored = predicted.join(test, "row_index")
+    assert scored.count() == test.count()
+    assert scored.selectExpr("corr(prediction, yield_hg_ha) AS c").first().c > 0.8
