@@ -42,6 +42,8 @@ ANCHOR = 8
 MOST_AROUND = 200
 #: Words in one index.
 SHARD_WORDS = 1_000_000
+#: Words of a very long text that are handled at once.
+WORDS_AT_ONCE = 250_000
 
 
 def anchored_passages(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -80,12 +82,16 @@ def word_hashes(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part, texts in chunks(batch, "text"):
-            owner, start, windows, anchor, content = anchored_passages(*word_hashes(texts))
-            rows = pa.array(owner)
-            yield pa.record_batch({
-                "doc_id": part["doc_id"].take(rows), "text_key": part["text_key"].take(rows),
-                "start": start.astype(np.int32), "windows": windows.astype(np.int32), "anchor": anchor, "content": content,
-            })
+            words, first = word_hashes(texts)
+            # Only a text on its own is longer. A passage may be cut between its blocks of windows.
+            for at in range(0, max(len(words), 1), WORDS_AT_ONCE if len(first) == 2 else len(words) + 1):
+                some = words[at : at + WORDS_AT_ONCE + WINDOW - 1] if len(first) == 2 else words
+                owner, start, windows, anchor, content = anchored_passages(some, np.minimum(first, len(some)))
+                rows = pa.array(owner)
+                yield pa.record_batch({
+                    "doc_id": part["doc_id"].take(rows), "text_key": part["text_key"].take(rows),
+                    "start": (start + at).astype(np.int32), "windows": windows.astype(np.int32), "anchor": anchor, "content": content,
+                })
 
 
 def read_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,14 +165,14 @@ def remove_marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             marks = part["marks"].fill_null([])
             owner = np.repeat(np.arange(part.num_rows), marks.value_lengths().to_numpy(zero_copy_only=False))
             start, bits = (x.to_numpy().astype(np.int64) for x in marks.flatten().flatten())
-            covered = np.zeros(len(starts) + 1, dtype=np.int64)
+            covered = np.zeros(len(starts) + 1, dtype=np.int32)
             for nth in range(WINDOW - ANCHOR + 1):
                 at = (first[owner] + start + nth)[(bits >> nth & 1).astype(bool)]
                 np.add.at(covered, at, 1)
                 np.add.at(covered, at + WINDOW, -1)
-            kept = np.cumsum(covered)[:-1] == 0
+            kept = np.cumsum(covered, dtype=np.int32)[:-1] == 0
             total = np.diff(first)
-            left = np.add.reduceat(np.append(kept, False).astype(np.int64), first[:-1]) * (total > 0)
+            left = np.add.reduceat(np.append(kept, False), first[:-1], dtype=np.int64) * (total > 0)
             yield pa.record_batch({
                 "doc_id": part["doc_id"], "n_words": total.astype(np.int64), "n_removed": (total - left).astype(np.int64),
                 "kept_text": joined_words(texts, starts[kept], ends[kept], left),
@@ -177,13 +183,15 @@ def joined_words(texts: Texts, starts: np.ndarray, ends: np.ndarray, count: np.n
     """For each text the next ``count`` words, joined by one space."""
     lengths = ends - starts + 1
     to = np.cumsum(lengths)
-    # Each word is copied with the byte after it, which then becomes the space.
-    source = np.arange(int(lengths.sum())) + np.repeat(starts - (to - lengths), lengths)
-    data = np.append(texts.data, np.uint8(0x20))[source]
-    data[to - 1] = 0x20
+    data = np.full(int(to[-1]) if len(to) else 0, 0x20, dtype=np.uint8)
+    for at in range(0, len(starts), WORDS_AT_ONCE):
+        some = slice(at, at + WORDS_AT_ONCE)
+        size, before = lengths[some] - 1, to[some] - lengths[some]
+        nth = np.arange(int(size.sum())) - np.repeat(np.cumsum(size) - size, size)
+        data[np.repeat(before, size) + nth] = texts.data[np.repeat(starts[some], size) + nth]
     bounds = np.append(0, to)[np.append(0, np.cumsum(count))]
-    held = data.tobytes()
-    return pa.array([held[a : max(a, b - 1)].decode("utf-8") for a, b in zip(bounds, bounds[1:])], pa.string())
+    held = memoryview(data)
+    return pa.array([str(held[a : max(a, b - 1)], "utf-8") for a, b in zip(bounds, bounds[1:])], pa.string())
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame) -> DataFrame:

@@ -102,7 +102,14 @@ class Texts:
         return self.spans(~WHITE_SPACE[self.data])
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        found = span_hashes(_BYTE_VALUES[self.data], _BYTE_BASE, starts, ends)
+        found = np.empty(len(starts), dtype=np.uint64)
+        # Sums take 40 bytes for each byte of text, so a very long text is hashed part by part.
+        at = 0
+        while at < len(starts):
+            to = max(at + 1, int(np.searchsorted(ends, starts[at] + CHUNK_BYTES)))
+            low, high = starts[at], ends[to - 1]
+            found[at:to] = span_hashes(_BYTE_VALUES[self.data[low:high]], _BYTE_BASE, starts[at:to] - low, ends[at:to] - low)
+            at = to
         for i in np.flatnonzero(ends - starts > LONG_WORD):
             found[i] = xxh64_intdigest(self.data[starts[i] : ends[i]].tobytes())
         return found

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
-from harrow.llm import exact_dedup, simhash, substring_dedup
+from harrow.llm import exact_dedup, simhash, substring_dedup, word_arrays
 from harrow.llm.components import component_roots
 from harrow.llm.fm_index import PassageIndex
 from harrow.llm.word_arrays import from_arrow, span_hashes
@@ -30,6 +30,27 @@ def plain_repeats(rows: list[tuple]) -> list[tuple]:
     return sorted(out)
 
 
+def local_words(texts: list[str]) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": range(len(texts)), "text_key": range(len(texts)), "text": texts})
+
+
+def test_long_texts_are_read_in_blocks(monkeypatch):
+    text = prose(5, 3000)
+    whole = from_arrow(pa.array([text]))
+    starts, ends, _ = whole.words()
+    hashes = whole.hashes(starts, ends)
+    (at_once,) = substring_dedup.find_passages(iter([local_words([text])]))
+    monkeypatch.setattr(word_arrays, "CHUNK_BYTES", 500)
+    monkeypatch.setattr(substring_dedup, "WORDS_AT_ONCE", 700)
+    assert (whole.hashes(starts, ends) == hashes).all()
+    parts = list(substring_dedup.find_passages(iter([local_words([text])])))
+    windows = lambda batches: [(s + i, a) for b in batches for s, n, a in zip(*(b[c].to_pylist() for c in ("start", "windows", "anchor"))) for i in range(n)]
+    assert len(parts) == 5 and windows(parts) == windows([at_once]) and len(windows(parts)) == 3000 - 34
+    kept = np.arange(len(starts)) % 3 > 0
+    joined = substring_dedup.joined_words(whole, starts[kept], ends[kept], np.array([kept.sum()]))
+    assert joined.to_pylist() == [" ".join(w for i, w in enumerate(text.split()) if i % 3)]
+
+
 @pytest.mark.parametrize("most_around", [0, 200])
 def test_repeated_passages(spark, monkeypatch, most_around):
     monkeypatch.setattr(substring_dedup, "MOST_AROUND", most_around)
