@@ -21,22 +21,27 @@ from harrow.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The documents that are not toxic. Those without text are kept; without any labels, all are."""
     return toxicity.non_toxic_documents(docs, corpus_jobs.labelled(docs, read_table(spark, data_dir, "labels")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each text. All without text are one text, and NULL ids come last."""
     return exact_dedup.distinct_documents(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """The document with the smallest id of each group of near duplicates. Texts without words are near each other."""
     return simhash.without_near_duplicates(spark, docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents as often as the mix takes them, with one cut short in each source. NULL sources are one source."""
     return source_mixing.mixed_documents(spark, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences. A document without text is its end mark."""
     return corpus_jobs.packed_places(docs)
 
 

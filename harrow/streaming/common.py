@@ -81,10 +81,9 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: list[str], version: str | None = None):
-        self.path, self.keys, self.version = path, keys, version
+        self.spark, self.path, self.keys, self.version = spark, path, keys, version
         self.columns = schema.fieldNames()
-        stamped = StructType([*schema.fields]).add("batch_id", "long").add("removed", "boolean")
-        self.rows = lambda: stored(spark, path, stamped)
+        self.stored_schema = StructType([*schema.fields]).add("batch_id", "long").add("removed", "boolean")
 
     def upsert(self, batch_id: int, rows: DataFrame) -> None:
         """Appends changed ``rows``; they may have a column ``removed``."""
@@ -94,8 +93,8 @@ class KeyedTable:
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows: those left by batches earlier than ``before``, and of them those
-        whose key columns are in ``only``, where given."""
-        rows = self.rows()
+        that agree with a row of ``only`` in its columns. These do not change with a row."""
+        rows = stored(self.spark, self.path, self.stored_schema)
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         if only is not None:
