@@ -21,7 +21,7 @@ from harrow.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that are not toxic. Those without text are kept; without any labels, all are."""
+    """The documents that are not toxic. Texts without words are judged like any other; without labels, all stay."""
     return toxicity.non_toxic_documents(docs, corpus_jobs.labelled(docs, read_table(spark, data_dir, "labels")))
 
 
