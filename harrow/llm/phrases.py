@@ -204,7 +204,7 @@ def weakest_cuts(phrases: DataFrame, words: DataFrame, totals: DataFrame) -> Dat
         cuts = cuts.join(counts.select("lang", F.col("phrase").alias(part), F.col("count").alias(count)), ["lang", part])
     score = "cast(1000 * a AS decimal(19,0)) * cast(n AS decimal(19,0)) div (cast(l AS decimal(19,0)) * cast(r AS decimal(19,0)))"
     return (
-        cuts.join(F.broadcast(totals), "lang")
+        cuts.join(totals, "lang")
         .withColumn("score", F.expr(score))
         .groupBy("lang", "phrase", "a", "n")
         .agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))
