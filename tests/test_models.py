@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harrow.ml.features import FittedFeatures
-from harrow.ml import knn
+from harrow.ml import knn, tree
 from harrow.ml.knn import knn_predict
 from harrow.ml.linear import encoded_moments, lasso, least_squares, ridge
 from harrow.plans import yield_models
@@ -120,6 +120,27 @@ def test_tree_quality_and_range(spark, prepared, arrays):
     assert p.min() >= train_y.min() and p.max() <= train_y.max()
 
 
+@pytest.mark.parametrize("branch_rows", [40, 100_000])
+def test_tree_over_thousands_of_areas(spark, monkeypatch, scratch_dir, branch_rows):
+    """With ``branch_rows`` 40 the top of the tree comes from sums over all rows, as for a large table."""
+    monkeypatch.setattr(tree, "BRANCH_ROWS", branch_rows)
+    rows = spark.range(6000).selectExpr(
+        "id AS row_index", "format_string('a%05d', id % 3000) AS area", "format_string('k%d', id % 2) AS item", "sin(id) AS x",
+        "IF(id % 2 = 0, 50000, 0) + IF(id % 3000 = 7, 20000, 0) + floor(9000 * sin(id)) AS label",
+    )
+    encoding = FittedFeatures.fit(rows, ["x"], ["area", "item"])
+    model = tree.fit_tree(rows, encoding)
+    model.save(f"{scratch_dir}/tree")
+    loaded = tree.RegressionTree.load(spark, f"{scratch_dir}/tree", encoding)
+    errors = tree.predict_tree(loaded, rows).selectExpr("count(*) AS n", "max(abs(label - prediction)) AS most").first()
+    assert errors.n == 6000 and errors.most < 1e-6
+    # One split takes the two items apart, and each side predicts its mean.
+    top = tree.predict_tree(model, rows, depth=1).groupBy("item", "prediction").agg(F.avg("label").alias("mean")).collect()
+    assert len(top) == 2 and all(r.prediction == pytest.approx(r["mean"]) for r in top)
+    with pytest.raises(Exception, match="unseen area level"):
+        tree.predict_tree(model, rows.withColumn("area", F.lit("elsewhere"))).collect()
+
+
 def test_saved_model_predicts_the_same(spark, sf001):
     rows = yield_models.yield_model_save_load(spark, sf001).collect()
     assert rows and all(r["prediction_before"] == r["prediction_after"] for r in rows)
