@@ -1,58 +1,53 @@
 """Record extraction from stored HTML pages, as a distributed map.
 
-Each page is parsed in a Python worker on Arrow batches (``mapInPandas``);
-nothing is shuffled, so a business with many pages only means more map tasks.
-Selection of the page columns happens before the map, so the scan reads only
-the identifier and the HTML. Derived columns (URL parts, the date label, the
-missing-field list) are JVM expressions applied after the map.
+Each page is parsed by a Python function that sees one page at a time, so a worker
+holds few pages however many a task has. Nothing is shuffled, so a business with many
+pages only means more map tasks. Selection of the page columns happens before the map,
+so the scan reads only the identifier and the HTML. Derived columns (URL parts, the date
+label, the missing-field list) are JVM expressions applied after the map.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harrow.functions import after_last, html_tree, page_parameter, path_segment_after
-from harrow.functions.html_tree import first, parse, records
+from harrow.functions.html_tree import Element, first, parse, records
 
-# ship the parser and the batch functions by value, so Python workers need no
+# ship the parser and the functions here by value, so Python workers need no
 # installed copy of this package
 cloudpickle.register_pickle_by_value(html_tree)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-RECORD_SCHEMA = "page_id bigint, article_position int, article_text string"
-
 # fields that a complete review must have, in ascending order of name
 REQUIRED_REVIEW_FIELDS = ["name", "review_date_original", "review_rating", "review_title", "total_reviews"]
 
 
-def _article_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        ids, positions, texts = [], [], []
-        for page_id, html in zip(batch["page_id"], batch["html"]):
-            if html is None:
-                continue
-            for pos, article in enumerate(records(parse(html), "article"), start=1):
-                ids.append(page_id)
-                positions.append(pos)
-                texts.append(article.text())
-        yield pd.DataFrame(
-            {"page_id": pd.Series(ids, dtype="int64"),
-             "article_position": pd.Series(positions, dtype="int32"),
-             "article_text": pd.Series(texts, dtype="object")}
-        )
+def _per_article(pages: DataFrame, kind: str, read: Callable[[Element], object]) -> DataFrame:
+    """The columns of ``pages`` but ``html``, with article_position (1-based) and ``article``: what
+    ``read`` finds in each ``<article>`` of the page. Pages without any yield nothing."""
+
+    def found(html: str | None) -> list:
+        return [] if html is None else [read(article) for article in records(parse(html), "article")]
+
+    # Not with Arrow: its batches count thousands of rows, whatever the size of the pages.
+    articles = F.udf(found, f"array<{kind}>", useArrow=False)("html")
+    others = [F.col(c) for c in pages.columns if c != "html"]
+    return pages.select(*others, F.posexplode(articles).alias("__at", "article")).select(
+        *others, (F.col("__at") + 1).alias("article_position"), "article"
+    )
 
 
 def html_records(pages: DataFrame, id_column: str = "page_id", html_column: str = "html") -> DataFrame:
     """One row per ``<article>`` of each page: page_id, article_position (1-based)
     and article_text (all its text)."""
     src = pages.select(F.col(id_column).cast("bigint").alias("page_id"), F.col(html_column).alias("html"))
-    return src.mapInPandas(_article_texts, RECORD_SCHEMA)
+    return _per_article(src, "string", lambda article: article.text()).withColumnRenamed("article", "article_text")
 
 
 def _text_or_none(node):
@@ -64,39 +59,17 @@ REVIEW_FIELD_COLUMNS = [
 ]
 
 
-def _review_extractor(carried: list[str]):
-    """A batch function: every article of every page becomes a row holding the
-    page's ``carried`` columns, the article position and the raw review fields."""
-
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            carried_values = [batch[c].tolist() for c in carried]
-            for i, html in enumerate(batch["html"].tolist()):
-                if html is None:
-                    continue
-                for pos, art in enumerate(records(parse(html), "article"), start=1):
-                    img = first(art, tag="img", inside_attribute="data-service-review-rating")
-                    rows.append(
-                        (
-                            *[vals[i] for vals in carried_values],
-                            pos,
-                            _text_or_none(first(art, attribute="data-consumer-name-typography")),
-                            _text_or_none(first(art, tag="h2")),
-                            _text_or_none(
-                                first(art, attribute="data-service-review-date-of-experience-typography")
-                            ),
-                            None if img is None else img.attrs.get("alt"),
-                            _text_or_none(first(art, attribute="data-consumer-reviews-count-typography")),
-                            _text_or_none(first(art, attribute="data-service-review-text-typography")),
-                        )
-                    )
-            out = pd.DataFrame(rows, columns=[*carried, "article_position", *REVIEW_FIELD_COLUMNS])
-            out["page_id"] = out["page_id"].astype("int64")
-            out["article_position"] = out["article_position"].astype("int32")
-            yield out
-
-    return extract
+def _raw_fields(article: Element) -> tuple:
+    """The ``REVIEW_FIELD_COLUMNS`` of one review."""
+    image = first(article, tag="img", inside_attribute="data-service-review-rating")
+    return (
+        _text_or_none(first(article, attribute="data-consumer-name-typography")),
+        _text_or_none(first(article, tag="h2")),
+        _text_or_none(first(article, attribute="data-service-review-date-of-experience-typography")),
+        None if image is None else image.attrs.get("alt"),
+        _text_or_none(first(article, attribute="data-consumer-reviews-count-typography")),
+        _text_or_none(first(article, attribute="data-service-review-text-typography")),
+    )
 
 
 def review_fields(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -110,15 +83,9 @@ def review_fields(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``keep`` names columns of the page to keep, such as its URL.
     """
     more = [c for c in keep if c != "url"]
-    carried = ["page_id", "url", *more]
     src = pages.select(F.col("page_id").cast("bigint").alias("page_id"), "url", *more, "html")
-    schema = (
-        "page_id bigint, url string, "
-        + "".join(f"{c} {pages.schema[c].dataType.simpleString()}, " for c in more)
-        + "article_position int, "
-        + ", ".join(f"{c} string" for c in REVIEW_FIELD_COLUMNS)
-    )
-    extracted = src.mapInPandas(_review_extractor(carried), schema)
+    kind = f"struct<{', '.join(f'{c}: string' for c in REVIEW_FIELD_COLUMNS)}>"
+    extracted = _per_article(src, kind, _raw_fields).select("page_id", "url", *more, "article_position", "article.*")
     out = extracted.select(
         "page_id",
         "article_position",

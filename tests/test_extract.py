@@ -127,3 +127,14 @@ def test_record_count_equals_article_tags_outside_scripts(spark, sf001, odd, fol
     for r in reviews.review_records(spark, sf001).select("page_id").collect():
         got[r["page_id"]] = got.get(r["page_id"], 0) + 1
     assert {k: v for k, v in want.items() if v} == got
+
+
+def test_workers_hold_few_pages_at_a_time(spark):
+    """However many pages a task has, they do not reach the worker by the thousand. The pages are made up for the test."""
+    pages = spark.range(3000, numPartitions=1).selectExpr(
+        "id AS page_id", "'https://reviews.example/review/a.example?page=1' AS url", "concat('<article><h2>', id, '</h2></article>') AS html"
+    )
+    for df in (html_records(pages), review_fields(pages)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "InPandas" not in plan and "ArrowEval" not in plan and "BatchEvalPython" in plan
+        assert df.count() == 3000
