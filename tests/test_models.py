@@ -196,6 +196,14 @@ def test_feature_matrix_carries_feature_names(spark, sf001, prepared):
     assert len(names) == len(df.first()["features"])
 
 
+def test_long_vectors_are_spread_over_tasks(prepared, monkeypatch):
+    entries = prepared.rows.count() * len(prepared.encoding.names())
+    monkeypatch.setattr(yield_models, "TASK_ENTRIES", entries // 20)
+    spread = prepared.placed().select(prepared.encoding.features().alias("features"), F.spark_partition_id().alias("task"))
+    sizes = [r["count"] for r in spread.groupBy("task").count().collect()]
+    assert sum(sizes) == prepared.rows.count() and len(sizes) >= 20
+
+
 def test_column_sums_equal_those_of_the_vectors(prepared, arrays):
     (_, x, y), _ = arrays
     m = yield_models.training_moments(prepared)
