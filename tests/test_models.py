@@ -99,6 +99,22 @@ def test_knn_of_small_blocks_matches_brute_force(spark, monkeypatch, rows, crowd
         assert got[key] == (pytest.approx(np.mean([n[2] for n in nearest])) if nearest else None)
 
 
+def test_rows_of_other_blocks_meet_once_within_the_limit(spark):
+    """Also where both block columns differ, with and without a first level."""
+    rng = np.random.default_rng(5)
+    rows = [(i, float(x), f"a{a}", f"b{b}") for i, (x, a, b) in enumerate(zip(rng.normal(size=90), rng.integers(0, 4, 90), rng.integers(0, 3, 90)))]
+    train = spark.createDataFrame([(*r, 0.0) for r in rows], "row_index long, x double, a string, b string, label double")
+    search = knn._Search(train, ["x"], ["a", "b"], {"a": "a0", "b": "b0"}, 5, "row_index", "label")
+    query = train.select(*[F.col(c).alias(f"q_{n}") for c, n in (("row_index", "key"), ("x", "x"), ("a", "a"), ("b", "b"))])
+    apart = lambda u, v, first: 0 if u == v else 1 if first in (u, v) else 2
+    for limit in (2.01, 4.5):
+        wanted = sorted(
+            (i, j) for i, x, a, b in rows for j, y, c, d in rows
+            if (a, b) != (c, d) and (x - y) ** 2 + apart(a, c, "a0") + apart(b, d, "b0") < limit
+        )
+        assert sorted((r.q_key, r.t_key) for r in search.below(query, limit, own=False).collect()) == wanted
+
+
 def test_knn_approx_within_allowance(spark, prepared):
     exact = {r["row_index"]: r for r in yield_models._knn(prepared, exact=True).collect()}
     approx = {r["row_index"]: r for r in yield_models._knn(prepared, exact=False).collect()}
