@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,6 +72,11 @@ def run_batches(stream: DataFrame, root: str, process: Callable[[DataFrame, int]
     query.awaitTermination()
 
 
+def _agree(a: DataFrame, b: DataFrame, columns: list[str], prefix: str = "") -> Column:
+    """Whether rows of ``a`` and ``b``, whose names start with ``prefix``, are equal in ``columns`` (NULL equal to NULL)."""
+    return reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[f"{prefix}{c}"]) for c in columns])
+
+
 class KeyedTable:
     """A table with one row for each key, which batches upsert.
 
@@ -98,9 +104,12 @@ class KeyedTable:
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         if only is not None:
-            same = F.lit(True)
-            for c in only.columns:
-                same = same & rows[c].eqNullSafe(only[c])
-            rows = rows.join(only, same, "left_semi")
+            # Many rows may agree with the same row of ``only``, and a join gathers those in one task.
+            # So only their keys take part in it, and whole rows are then found by key.
+            known = rows.select(*dict.fromkeys([*self.keys, *only.columns]))
+            wanted = known.join(only, _agree(known, only, only.columns), "left_semi").select(*self.keys)
+            wanted = wanted.toDF(*[f"__{k}" for k in self.keys])
+            rows = rows.join(wanted, _agree(rows, wanted, self.keys, "__"), "left_semi")
         newest = F.max_by(F.struct(*self.columns, "removed"), F.col(self.version or "batch_id"))
-        return rows.groupBy(*self.keys).agg(newest.alias("row")).where("NOT row.removed").select("row.*").drop("removed")
+        # Rows are sorted by key to find the newest; dealt out first, a task sorts its share of the keys, not a whole file.
+        return rows.repartition(*self.keys).groupBy(*self.keys).agg(newest.alias("row")).where("NOT row.removed").select("row.*").drop("removed")
