@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -170,14 +171,19 @@ def word_number(phrase: Column) -> Column:
     return F.length(phrase) - F.length(F.replace(phrase, F.lit(" "))) + 1
 
 
-def flow(edges: DataFrame) -> DataFrame:
-    """How often each phrase of two words or more occurs: the sum of all edges and ends that begin with it."""
-    numbers = F.sequence(F.lit(2), word_number(F.col("phrase")))
-    begun = edges.select("lang", "count", "phrase", F.explode(numbers).alias("words"))
-    return (
-        begun.select("lang", "count", F.expr("substring_index(phrase, ' ', words)").alias("phrase"))
-        .groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    )
+def flow(edges: DataFrame, longest: int) -> DataFrame:
+    """How often each phrase of two words or more occurs: the sum of all edges and ends that begin with it.
+
+    Each length is summed from the phrases that are one word longer and the ends of that length,
+    so equal beginnings are added up before they are cut further.
+    """
+    ends = edges.withColumn("words", word_number(F.col("phrase")))
+    counted = [ends.where(F.col("words") == longest).select("lang", "phrase", "count")]
+    for words in range(longest - 1, 1, -1):
+        begun = counted[-1].withColumn("phrase", F.substring_index("phrase", " ", words))
+        same = begun.union(ends.where(F.col("words") == words).select(begun.columns))
+        counted.append(same.groupBy("lang", "phrase").agg(F.sum("count").alias("count")))
+    return reduce(DataFrame.union, counted)
 
 
 def branching(phrases: DataFrame) -> DataFrame:
@@ -225,7 +231,7 @@ def collocations(
     frequent = words.where(F.col("count") >= least)
     pair_bits = frequent_pair_bits(texts, frequent, least)
     edges = write_table(spark, edges_and_ends(texts, pair_bits, longest), "phrase_edges")
-    phrases = write_table(spark, flow(edges).where(F.col("count") >= least), "phrase_counts")
+    phrases = write_table(spark, flow(edges, longest).where(F.col("count") >= least), "phrase_counts")
     totals = words.groupBy("lang").agg(F.sum("count").alias("n"))
     scored = weakest_cuts(phrases, frequent, totals)
     staying = branching(phrases).select("lang", "phrase")

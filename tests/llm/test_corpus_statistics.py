@@ -128,6 +128,15 @@ def test_phrases_match_a_plain_count(spark, monkeypatch):
     assert any(r[2] == "take the long way home" for r in got)
 
 
+def test_phrase_counts_come_from_longer_phrases_without_copies(spark):
+    edges = spark.createDataFrame([("en", "a b c d", 3), ("en", "a b c e", 4), ("en", "a b", 5), ("de", "a b c", 6)], "lang string, phrase string, count long")
+    counted = phrases.flow(edges, 4)
+    assert {(r.lang, r.phrase): r["count"] for r in counted.collect()} == {
+        ("en", "a b c d"): 3, ("en", "a b c e"): 4, ("en", "a b c"): 7, ("en", "a b"): 12, ("de", "a b c"): 6, ("de", "a b"): 6,
+    }
+    assert "Generate" not in counted._jdf.queryExecution().toString()
+
+
 def test_no_phrases(spark):
     assert phrases.collocations(spark, documents(spark, [])).count() == 0
     assert phrases.collocations(spark, documents(spark, [(1, "a b c", "en", None)])).count() == 0
