@@ -174,6 +174,15 @@ def test_scaling_and_one_hot(spark):
     assert enc.names() == ["x", "c=b", "c=c"]
 
 
+def test_vector_is_put_together_in_one_step(spark):
+    """With thousands of levels, each further copy of the entries would take as long as all other work."""
+    rows = spark.createDataFrame([(1.0, "a", "u"), (1.0, "b", "u"), (1.0, "c", "u")], "x double, c string, d string")
+    enc = FittedFeatures.fit(rows, ["x"], ["c", "d"])
+    got = enc.with_places(rows).select("c", enc.features().alias("v")).orderBy("c").collect()
+    assert [r["v"] for r in got] == [[0.0, 0.0, 0.0], [0.0, 1.0, 0.0], [0.0, 0.0, 1.0]]
+    assert str(enc.features()).count("concat(") == 1
+
+
 def test_unseen_level_fails_the_transform(spark):
     enc = FittedFeatures.fit(spark.createDataFrame([(1.0, "a"), (2.0, "b")], "x double, c string"), ["x"], ["c"])
     with pytest.raises(Exception, match="unseen c level"):
